@@ -30,20 +30,40 @@ from .common import bounded_broadcast
 DEFAULT_CAP = 60
 
 
+def _brand_keys(brands: DataFrame) -> DataFrame:
+    return brands.select(F.lower(F.col("brand")).alias("_brand_key")).distinct()
+
+
+def _card_brand_key(brand_col: str):
+    return F.lower(F.coalesce(F.col(brand_col), F.lit("")))
+
+
 def brand_filter(cards: DataFrame, brands: DataFrame, brand_col: str = "brand") -> DataFrame:
     """Cards whose brand, lower-cased (NULL as ''), equals a listed brand lower-cased.
 
     An empty brand list keeps every card.
     """
-    listed = brands.select(F.lower(F.col("brand")).alias("_brand_key")).distinct()
+    listed = _brand_keys(brands)
     if listed.limit(1).count() == 0:
         return cards
-    key = F.lower(F.coalesce(F.col(brand_col), F.lit("")))
-    return (cards.withColumn("_brand_key", key)
+    return (cards.withColumn("_brand_key", _card_brand_key(brand_col))
             .join(bounded_broadcast(listed), "_brand_key", "left_semi")
             .drop("_brand_key"))
 
 
+def with_brand_flag(cards: DataFrame, brands: DataFrame, brand_col: str = "brand",
+                    flag: str = "branded") -> DataFrame:
+    """Add ``flag``: whether the card passes ``brand_filter`` (every row kept)."""
+    listed = _brand_keys(brands)
+    if listed.limit(1).count() == 0:
+        return cards.withColumn(flag, F.lit(True))
+    marks = listed.withColumn("_listed", F.lit(True))
+    return (cards.withColumn("_brand_key", _card_brand_key(brand_col))
+            .join(bounded_broadcast(marks), "_brand_key", "left")
+            .withColumn(flag, F.coalesce(F.col("_listed"), F.lit(False)))
+            .drop("_brand_key", "_listed"))
+
+
 def priced_cards(cards: DataFrame) -> DataFrame:
     """Cards with a readable price; 0.00 is a price."""
     return cards.filter(F.col("base_price").isNotNull())
@@ -100,3 +120,30 @@ def sku_cap(eligible: DataFrame, cap: int | None = DEFAULT_CAP,
     for part in admitted[1:]:
         out = out.unionByName(part)
     return out
+
+
+def admission_funnel(cards: DataFrame, brands: DataFrame, cap: int | None = DEFAULT_CAP) -> DataFrame:
+    """Per run: cards seen, branded, eligible, distinct eligible SKUs, admitted, lost to the cap.
+
+    The three card counts come from one aggregation over the flagged cards;
+    the distinct and admitted counts from the admission steps themselves, so
+    the funnel always agrees with what admission does.
+    """
+    flagged = with_brand_flag(cards, brands).withColumn(
+        "_eligible", F.col("branded") & F.col("base_price").isNotNull())
+    counts = flagged.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("cards"),
+        F.count_if(F.col("branded")).alias("branded"),
+        F.count_if(F.col("_eligible")).alias("eligible"))
+    eligible = flagged.filter(F.col("_eligible")).drop("_eligible", "branded")
+    distinct = (eligible.select("run_id", "sku").distinct().groupBy("run_id")
+                .agg(F.count(F.lit(1)).alias("distinct_eligible")))
+    admitted = (sku_cap(eligible, cap).groupBy("run_id")
+                .agg(F.count(F.lit(1)).alias("admitted")))
+    zero = F.lit(0).cast("bigint")
+    return (counts.join(distinct, "run_id", "left").join(admitted, "run_id", "left")
+            .select("run_id", F.col("cards").cast("bigint"), F.col("branded").cast("bigint"),
+                    F.col("eligible").cast("bigint"),
+                    F.coalesce(F.col("distinct_eligible"), zero).cast("bigint").alias("distinct_eligible"),
+                    F.coalesce(F.col("admitted"), zero).cast("bigint").alias("admitted"))
+            .withColumn("capped", F.col("distinct_eligible") - F.col("admitted")))

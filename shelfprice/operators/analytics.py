@@ -8,7 +8,7 @@ bounded whatever the group's size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import cents, round_ratio_half_away
@@ -81,17 +81,18 @@ def duplicate_observations(stored: DataFrame) -> DataFrame:
 
 
 def cross_retailer_comparison(history: DataFrame) -> DataFrame:
-    """Mean latest full and zero price per litre for each retailer and format."""
+    """Mean latest full and zero price per litre for each retailer and format.
+
+    The currency shown is the retailer's when all of its comparable rows
+    agree on one (none NULL), else NULL.  That check is a per-retailer
+    aggregate, one row per retailer, joined back by retailer.
+    """
     comparable = comparable_rows(history)
     keys = ["retailer"] + FORMAT_KEYS
     sums = format_sums(comparable, keys)
-    cur = comparable.groupBy(*keys).agg(
-        F.min("currency").alias("_cmin"), F.max("currency").alias("_cmax"),
-        F.count("currency").alias("_cn"), F.count(F.lit(1)).alias("_n"))
-    by_retailer = Window.partitionBy("retailer")
-    agree = ((F.min("_cmin").over(by_retailer) == F.max("_cmax").over(by_retailer)) &
-             (F.sum("_cn").over(by_retailer) == F.sum("_n").over(by_retailer)))
-    cur = cur.withColumn("currency", F.when(agree, F.col("_cmin")))
-    return (sums.join(cur.select(*keys, "currency"), [F.col(k).eqNullSafe(F.col(f"c.{k}")) for k in []] or keys)
+    currency = comparable.groupBy("retailer").agg(
+        F.when((F.min("currency") == F.max("currency")) &
+               (F.count("currency") == F.count(F.lit(1))), F.min("currency")).alias("currency"))
+    return (sums.join(currency, "retailer", "left")
             .select("retailer", "pack", "container", "pack_count", "currency",
                     F.col("_rows").alias("products"), "full_mean", "zero_mean"))

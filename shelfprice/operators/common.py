@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 # Largest dimension table (rows) that is shipped to every executor.  Beyond
 # it the join falls back to a shuffle, which adaptive execution may still
 # turn into a broadcast once the real size is known.
@@ -19,6 +21,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def bounded_rows(df: DataFrame, what: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` itself, after checking that it holds at most ``max_rows`` rows.
+
+    Used for catalogue tables (search terms, brand lists) that are gathered
+    into a single value and shipped to every task.
+    """
+    n = df.limit(max_rows + 1).count()
+    if n > max_rows:
+        raise ValueError(f"{what}: more than {max_rows} rows; not a catalogue table")
+    return df
+
+
 def number_rows(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
     """Add a 1-based position in ``order`` without moving all rows into one task.
 
@@ -28,6 +42,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "pos") -> DataFr
     a table with one row per partition.  ``order`` must be a total order for
     positions to be deterministic.
     """
+    checkpoint_root(df.sparkSession)
     tagged = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()).checkpoint()
     tagged = tagged.withColumn("_part", F.shiftright("_rid", _ROW_BITS))
     per_part = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -120,10 +120,15 @@ def sugar_tax_spread(history: DataFrame, extra_keys: list[str] | None = None) ->
     return spread_from_sums(format_sums(comparable, keys), keys)
 
 
-def price_trend(history: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
-    """Daily mean base price and price per litre per variant and pack (unflavoured OK rows)."""
+def price_trend(history: DataFrame, extra_keys: list[str] | None = None,
+                tail_keys: list[str] | None = None) -> DataFrame:
+    """Daily mean base price and price per litre per variant and pack (unflavoured OK rows).
+
+    ``extra_keys`` go between the date and the variant, ``tail_keys`` after
+    the pack count (for example currency and container).
+    """
     rows = core_products(history).withColumn("date", utc_date(F.col("scraped_at")))
-    keys = ["date"] + (extra_keys or []) + ["variant", "pack", "pack_count"]
+    keys = ["date"] + (extra_keys or []) + ["variant", "pack", "pack_count"] + (tail_keys or [])
     return rows.groupBy(*keys).agg(
         _two_place_mean(F.col("base_price")).alias("base_price"),
         _two_place_mean(F.col("unit_price")).alias("price_per_litre"))

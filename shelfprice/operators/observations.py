@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.labels import search_url
 from ..functions.names import nullif_empty
 from .cards import enrich
-from .common import bounded_broadcast
+from .common import bounded_broadcast, bounded_rows, one_row_join
 
 # Observation columns (with run_id first) in the order the run rows use.
 RUN_ROW_COLUMNS = [
@@ -24,6 +25,12 @@ RUN_ROW_COLUMNS = [
 CARD_PAYLOAD = ["retailer", "scraped_at", "page_url", "brand", "name", "pack", "base_price",
                 "promo", "url"]
 
+# Columns of a failure row as reported per page.
+FAILURE_COLUMNS = [
+    "page_id", "run_id", "scraped_at", "retailer", "market", "currency", "product_id", "brand",
+    "variant", "sugar_class", "pack", "container", "title", "base_price", "unit_price",
+    "source_url", "status", "pack_count", "total_litres", "is_flavoured"]
+
 UNIT_BASIS = "litre"
 UNKNOWN = "Unknown"
 FAILURE_LABEL = "-"
@@ -35,6 +42,22 @@ def attach_retailer(rows: DataFrame, retailers: DataFrame) -> DataFrame:
     return rows.join(bounded_broadcast(dims), "retailer", "left")
 
 
+def search_urls(retailers: DataFrame, terms: DataFrame) -> DataFrame:
+    """The filled search URL of every retailer for every search term.
+
+    The search terms are a short, fixed catalogue list (its size is checked),
+    so they travel to every retailer row as one array and are expanded there;
+    no shuffle and no join of two large inputs is involved.
+    """
+    term_list = bounded_rows(terms.select("query_idx", "query"), "search terms").agg(
+        F.collect_list(F.struct("query_idx", "query")).alias("_terms"))
+    per_retailer = one_row_join(retailers.select("retailer", "rsid", "search_url"), term_list)
+    pairs = per_retailer.select("retailer", "rsid", "search_url",
+                                F.explode("_terms").alias("_t"))
+    return pairs.select("retailer", F.col("_t.query_idx").alias("query_idx"),
+                        search_url(F.col("search_url"), F.col("rsid"), F.col("_t.query")).alias("url"))
+
+
 def observations(admitted: DataFrame, retailers: DataFrame) -> DataFrame:
     """One observation per admitted card (run_id, sku plus ``CARD_PAYLOAD`` columns).
 
@@ -60,7 +83,7 @@ def observations(admitted: DataFrame, retailers: DataFrame) -> DataFrame:
         F.coalesce(nullif_empty(F.col("url")), F.col("page_url")).alias("source_url"),
         F.lit("OK").alias("status"),
         "pack_count", "total_litres", "is_flavoured")
-    return attach_retailer(rows, retailers).select(*RUN_ROW_COLUMNS)
+    return attach_retailer(rows, retailers).select(*order, *RUN_ROW_COLUMNS)
 
 
 # Exception name used when a failed fetch recorded none.

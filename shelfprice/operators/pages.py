@@ -57,6 +57,16 @@ def extract_cards(pages: DataFrame) -> DataFrame:
     return parsed.cards(dedupe=True).select(*EXTRACT_COLUMNS)
 
 
+# Verdicts of pages that are set aside instead of processed.
+QUARANTINE_VERDICTS = ["unknown_retailer", "unknown_query", "repeat", "no_body"]
+
+
+def write_quarantine(verdicts: DataFrame, path: str) -> None:
+    """Write the pages that cannot be processed (any verdict but ok or failed) to ``path``."""
+    (verdicts.filter(F.col("verdict").isin(*QUARANTINE_VERDICTS))
+     .write.mode("overwrite").parquet(path))
+
+
 def page_verdicts(pages: DataFrame, retailers: DataFrame, terms: DataFrame) -> DataFrame:
     """Validation verdict per page: unknown_retailer, unknown_query, repeat, no_body, failed, ok."""
     known = bounded_broadcast(retailers.select(F.col("retailer").alias("_r")).distinct())

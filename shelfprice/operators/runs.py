@@ -16,6 +16,12 @@ from .admission import DEFAULT_CAP, eligible_cards, sku_cap
 from .observations import CARD_PAYLOAD, RUN_ROW_COLUMNS, observations, page_failures
 from .pages import ParsedPages
 
+# Columns of a run's rows as reported per run (observations and failures alike).
+RECORD_COLUMNS = [
+    "run_id", "product_id", "scraped_at", "retailer", "market", "currency", "brand", "variant",
+    "sugar_class", "pack", "container", "title", "base_price", "unit_price",
+    "clubcard_price_text", "source_url", "status", "pack_count", "total_litres", "is_flavoured"]
+
 
 def admitted_observations(cards: DataFrame, brands: DataFrame, retailers: DataFrame,
                           cap: int | None = DEFAULT_CAP) -> DataFrame:

@@ -51,12 +51,12 @@ def write_history(rows: DataFrame, path: str, batch_id: str) -> None:
 
     With dynamic partition overwrite, writing the same ``batch_id`` again
     replaces that batch's partitions instead of adding to them, which makes a
-    replayed batch harmless.  Rows are clustered by date first so each task
-    writes few files.
+    replayed batch harmless.  Rows are clustered by date and run, so each
+    task writes one file per date it holds and no task receives a whole day.
     """
     stored = (typed_history(ok_for_storage(rows))
               .withColumn("batch_id", F.lit(batch_id))
-              .repartition("obs_date"))
+              .repartition("obs_date", "run_id"))
     (stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
@@ -65,10 +65,62 @@ def append_history(rows: DataFrame, path: str, batch_id: str) -> None:
     """Append OK rows as a new batch, creating the history on first use; duplicates are kept."""
     stored = (typed_history(ok_for_storage(rows))
               .withColumn("batch_id", F.lit(batch_id))
-              .repartition("obs_date"))
+              .repartition("obs_date", "run_id"))
     stored.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path)
 
 
+def ledger_path(path: str) -> str:
+    """Folder beside the history that lists every run stored through ``store_runs``."""
+    return path.rstrip("/") + "_runs"
+
+
+def batch_label(rows: DataFrame, prefix: str = "runs") -> str:
+    """A batch id determined by the set of runs in ``rows``.
+
+    An order-independent hash (XOR of per-run hashes) and the run count are
+    aggregated on the executors; only that one row reaches the driver.  The
+    same runs always give the same id, so a rerun overwrites its own batch.
+    """
+    agg = (rows.select("run_id").distinct()
+           .agg(F.count(F.lit(1)).alias("n"),
+                F.bit_xor(F.xxhash64("run_id")).alias("h"))
+           .first())
+    digest = (agg["h"] or 0) & 0xFFFFFFFFFFFFFFFF
+    return f"{prefix}-{agg['n']}-{digest:016x}"
+
+
+def stored_runs(spark: SparkSession, path: str) -> DataFrame:
+    """Run ids already stored through ``store_runs`` (one row per run)."""
+    ledger = ledger_path(path)
+    if not path_exists(spark, ledger):
+        return spark.createDataFrame([], "run_id bigint")
+    return spark.read.parquet(ledger).select("run_id")
+
+
+def store_runs(spark: SparkSession, rows: DataFrame, path: str, batch_id: str) -> int:
+    """Store the OK rows of whole runs exactly once; returns the number of rows stored.
+
+    Runs already listed in the ledger are skipped, so storing the same runs
+    again (a rerun, a replayed stream batch) adds nothing.  The batch is
+    written under its own ``batch_id`` with dynamic partition overwrite, so a
+    write that is repeated after a failure replaces its own files instead of
+    adding to them.  The history is written before the ledger: a crash
+    between the two leaves runs unlisted, and the retry rewrites the same
+    batch partitions.
+    """
+    known = stored_runs(spark, path)
+    fresh = rows.join(known, "run_id", "left_anti")
+    ok = ok_for_storage(fresh).persist()
+    n = ok.count()
+    if n:
+        write_history(ok, path, batch_id)
+        runs = ok.select("run_id").distinct().withColumn("batch_id", F.lit(batch_id))
+        (runs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(ledger_path(path)))
+    ok.unpersist()
+    return n
+
+
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The stored history (typed), empty when it does not exist yet."""
     if not path_exists(spark, path):
@@ -84,3 +136,14 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 def history_count(history: DataFrame) -> DataFrame:
     return history.agg(F.count(F.lit(1)).alias("rows"),
                        F.count_if(F.col("status") == "OK").alias("ok_rows"))
+
+
+def history_union(history: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Every row of the stored history and of the incoming observations, duplicates kept.
+
+    Columns are matched by name; both sides are typed first (``scraped_at`` an
+    instant) and tagged with ``source``.
+    """
+    left = typed_history(history).withColumn("source", F.lit("history"))
+    right = typed_history(incoming).withColumn("source", F.lit("incoming"))
+    return left.unionByName(right)
