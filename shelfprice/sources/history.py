@@ -61,9 +61,14 @@ def write_history(rows: DataFrame, path: str, batch_id: str) -> None:
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 
-def append_history(rows: DataFrame, path: str, batch_id: str) -> None:
-    """Append OK rows as a new batch, creating the history on first use; duplicates are kept."""
-    stored = (typed_history(ok_for_storage(rows))
+def append_history(rows: DataFrame, path: str, batch_id: str, ok_only: bool = True) -> None:
+    """Append rows as a new batch, creating the history on first use; duplicates are kept.
+
+    Only OK rows are stored, unless ``ok_only`` is false, which imports rows
+    of an existing store as they are.
+    """
+    kept = ok_for_storage(rows) if ok_only else rows
+    stored = (typed_history(kept)
               .withColumn("batch_id", F.lit(batch_id))
               .repartition("obs_date", "run_id"))
     stored.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path)
@@ -133,6 +138,12 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return df.select("scraped_at", "obs_date", *TYPED_HISTORY_COLUMNS[1:])
 
 
+def append_and_count(spark: SparkSession, rows: DataFrame, path: str, batch_id: str) -> int:
+    """Append a batch of OK rows and return the row count of the history afterwards."""
+    append_history(rows, path, batch_id)
+    return read_history(spark, path).count()
+
+
 def history_count(history: DataFrame) -> DataFrame:
     return history.agg(F.count(F.lit(1)).alias("rows"),
                        F.count_if(F.col("status") == "OK").alias("ok_rows"))
