@@ -11,18 +11,17 @@ Spark form:
 
 * eligibility (brand and price) is a narrow filter plus a semi join against
   the small brand list;
-* the first eligible card of each (run, page, SKU) is a grouped minimum with
-  map-side partial aggregation, so a SKU that fills a third of all rows is
-  combined before the shuffle;
-* the cap is applied page slot by page slot (one step per search term, a
-  handful of steps): a page's new SKUs are those not seen on earlier pages of
-  its run (an anti join), ranked by position within the page.  No step
-  gathers a run or a page into one in-memory group.
+* without a cap, the first eligible card of each (run, SKU) is a grouped
+  minimum with map-side partial aggregation, so a SKU that fills a third of
+  all rows is combined before the shuffle;
+* with a cap, the loop itself is replayed per run as a fold over the run's
+  eligible cards in (page, position) order; a run's cards are bounded by
+  the number of search terms times the cards on a page.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import bounded_broadcast
@@ -73,14 +72,6 @@ def eligible_cards(cards: DataFrame, brands: DataFrame) -> DataFrame:
     return brand_filter(priced_cards(cards), brands)
 
 
-def first_per_page(eligible: DataFrame, payload: list[str]) -> DataFrame:
-    """First eligible card of each (run_id, query_idx, sku) by card_pos, with ``payload`` columns."""
-    fields = ["card_pos"] + [c for c in payload if c not in ("card_pos", "run_id", "query_idx", "sku")]
-    first = (eligible.groupBy("run_id", "query_idx", "sku")
-             .agg(F.min(F.struct(*fields)).alias("_first")))
-    return first.select("run_id", "query_idx", "sku", *[F.col(f"_first.{c}").alias(c) for c in fields])
-
-
 def first_seen_sku(eligible: DataFrame, payload: list[str] | None = None) -> DataFrame:
     """One row per (run_id, sku): the eligible card first by query_idx, then card_pos."""
     payload = payload or ["base_price"]
@@ -90,6 +81,32 @@ def first_seen_sku(eligible: DataFrame, payload: list[str] | None = None) -> Dat
     return first.select("run_id", "sku", *[F.col(f"_first.{c}").alias(c) for c in fields])
 
 
+def _cap_step(cap: int):
+    """One step of the admission loop over a run's cards, as a fold over an array.
+
+    The accumulator holds the SKUs seen in the run, the page being walked,
+    how many new SKUs that page has kept, whether the page has stopped, and
+    the admitted cards so far.
+    """
+    def step(acc, card):
+        new_page = acc["page"].isNull() | (acc["page"] != card["query_idx"])
+        kept = F.when(new_page, F.lit(0)).otherwise(acc["kept"])
+        stopped = F.when(new_page, F.lit(False)).otherwise(acc["stop"])
+        seen_before = F.coalesce(F.array_contains(acc["seen"], card["sku"]), F.lit(False))
+        skip = stopped | seen_before
+        kept_now = F.when(skip, kept).otherwise(kept + 1)
+        over = ~skip & (kept_now > F.lit(cap))
+        return F.struct(
+            F.when(skip, acc["seen"]).otherwise(
+                F.concat(acc["seen"], F.array(card["sku"]))).alias("seen"),
+            card["query_idx"].alias("page"),
+            kept_now.alias("kept"),
+            (stopped | over).alias("stop"),
+            F.when(skip | over, acc["out"]).otherwise(
+                F.concat(acc["out"], F.array(card))).alias("out"))
+    return step
+
+
 def sku_cap(eligible: DataFrame, cap: int | None = DEFAULT_CAP,
             payload: list[str] | None = None) -> DataFrame:
     """Cards admitted by the sequential loop with at most ``cap`` new SKUs per page.
@@ -97,29 +114,34 @@ def sku_cap(eligible: DataFrame, cap: int | None = DEFAULT_CAP,
     ``cap=None`` admits every first sighting (``first_seen_sku``).  Returns
     run_id, sku, query_idx, card_pos and the ``payload`` columns of the
     admitted card.
+
+    With a cap, each page depends on what earlier pages of its run consumed,
+    so the loop is replayed per run: the run's eligible cards are gathered
+    into one array sorted by (query_idx, card_pos) and folded with
+    ``aggregate``.  A run is one sweep of the search terms, so its array is
+    bounded by terms times cards per page however large the input grows, and
+    a SKU that fills a third of all rows is still one entry per card of a
+    run.  That is a single shuffle on run_id.
     """
-    payload = payload or []
+    payload = [c for c in (payload or []) if c not in ("run_id", "sku", "query_idx", "card_pos")]
     if cap is None:
         return first_seen_sku(eligible, payload)
-    pages = first_per_page(eligible, payload).persist()
-    slots = sorted(r[0] for r in pages.select("query_idx").distinct().collect())
-    seen = None
-    admitted = []
-    for slot in slots:
-        page = pages.filter(F.col("query_idx") == slot)
-        if seen is not None:
-            page = page.join(seen, ["run_id", "sku"], "left_anti")
-        ranked = page.withColumn(
-            "_new_rank", F.row_number().over(Window.partitionBy("run_id").orderBy("card_pos")))
-        admitted.append(ranked.filter(F.col("_new_rank") <= cap).drop("_new_rank"))
-        marked = ranked.filter(F.col("_new_rank") <= cap + 1).select("run_id", "sku")
-        seen = marked if seen is None else seen.unionByName(marked)
-    if not admitted:
-        return pages.limit(0)
-    out = admitted[0]
-    for part in admitted[1:]:
-        out = out.unionByName(part)
-    return out
+    fields = ["query_idx", "card_pos", "sku"] + payload
+    runs = eligible.groupBy("run_id").agg(
+        F.sort_array(F.collect_list(F.struct(*fields))).alias("_cards"))
+    empty_out = F.filter(F.col("_cards"), lambda c: F.lit(False))
+    start = F.struct(
+        F.array().cast("array<string>").alias("seen"),
+        F.lit(None).cast("int").alias("page"),
+        F.lit(0).alias("kept"),
+        F.lit(False).alias("stop"),
+        empty_out.alias("out"))
+    folded = runs.select("run_id", F.aggregate(
+        F.col("_cards"), start, _cap_step(cap), lambda acc: acc["out"]).alias("_admitted"))
+    cards = folded.select("run_id", F.explode("_admitted").alias("_c"))
+    return cards.select("run_id", F.col("_c.sku").alias("sku"), F.col("_c.query_idx").alias("query_idx"),
+                        F.col("_c.card_pos").alias("card_pos"),
+                        *[F.col(f"_c.{c}").alias(c) for c in payload])
 
 
 def admission_funnel(cards: DataFrame, brands: DataFrame, cap: int | None = DEFAULT_CAP) -> DataFrame:

@@ -213,9 +213,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Page rows and card rows for every captured page, each body parsed once."""
+    """Page rows and card rows for every captured page, each body parsed once.
+
+    Parsing is CPU-bound Python, so it should run on every core.  A large
+    input already arrives as many file splits; only when the scan has fewer
+    splits than the cluster has cores (a few large files) are the pages
+    spread round-robin first, which moves each body once.
+    """
     cols = PAGE_COLUMNS + ["html"]
-    return pages.select(*cols).mapInPandas(_parse_batches, PARSED_SCHEMA)
+    slim = pages.select(*cols)
+    if not slim.isStreaming:
+        cores = slim.sparkSession.sparkContext.defaultParallelism
+        if slim.rdd.getNumPartitions() < cores:
+            slim = slim.repartition(cores)
+    return slim.mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 
 def page_rows(parsed: DataFrame) -> DataFrame:

@@ -27,12 +27,22 @@ COMPARABLE_COLUMNS = ["retailer", "product_id", "scraped_at", "sugar_class", "pa
 SPREAD_COLUMNS = ["pack", "container", "pack_count", "full_per_litre", "zero_per_litre",
                   "spread_per_litre", "spread_pct"]
 
-# Newest first; equal times go to the later run (no run id is oldest); then the
-# row whose price, unit price, title and promotion sort first, NULL first.
-def latest_order():
-    return [F.col("scraped_at").desc_nulls_last(), F.col("run_id").desc_nulls_last(),
-            F.col("base_price").asc_nulls_first(), F.col("unit_price").asc_nulls_first(),
-            F.col("title").asc_nulls_first(), F.col("clubcard_price_text").asc_nulls_first()]
+# Columns that only decide between rows equal in everything the ranking names,
+# so that the pick never depends on row order.
+TIE_BREAK_COLUMNS = ["brand", "variant", "sugar_class", "pack", "container", "pack_count",
+                     "total_litres", "is_flavoured", "market", "currency", "unit_price_basis",
+                     "deposit", "sugar_g_per_serving", "source_url", "status"]
+
+
+def latest_order(columns: list[str] | None = None):
+    """Newest first; equal times go to the later run (no run id is oldest); then the
+    row whose price, unit price, title and promotion sort first, NULL first; then
+    the remaining columns of ``columns`` (all by default), ascending."""
+    order = [F.col("scraped_at").desc_nulls_last(), F.col("run_id").desc_nulls_last(),
+             F.col("base_price").asc_nulls_first(), F.col("unit_price").asc_nulls_first(),
+             F.col("title").asc_nulls_first(), F.col("clubcard_price_text").asc_nulls_first()]
+    rest = [c for c in TIE_BREAK_COLUMNS if columns is None or c in columns]
+    return order + [F.col(c).asc_nulls_first() for c in rest]
 
 
 def ok_rows(history: DataFrame) -> DataFrame:
@@ -46,7 +56,7 @@ def core_products(history: DataFrame) -> DataFrame:
 
 
 def newest_per_product(rows: DataFrame, keys=("retailer", "product_id")) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(*latest_order())
+    w = Window.partitionBy(*keys).orderBy(*latest_order(rows.columns))
     return rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
