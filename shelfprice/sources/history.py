@@ -19,6 +19,9 @@ from ..session import path_exists
 from .tables import fit_columns
 
 PARTITION_COLUMNS = ["obs_date", "batch_id"]
+# Target rows per written file; a date with more rows is split over several
+# write tasks (salted by run), one with fewer is written by one task.
+ROWS_PER_FILE = 1_000_000
 
 
 def conform_records(records: DataFrame) -> DataFrame:
@@ -46,17 +49,34 @@ def ok_for_storage(rows: DataFrame) -> DataFrame:
     return rows.filter(F.col("status") == "OK")
 
 
+def clustered_for_write(stored: DataFrame) -> DataFrame:
+    """Cluster typed rows so that each date is written as few files of bounded size.
+
+    One aggregation gives the batch's row and date counts; each date is then
+    spread over ``ceil(rows per date / ROWS_PER_FILE)`` hash buckets by run,
+    so a day never lands whole in one task at scale, and a small batch does
+    not scatter every date over every task (many tiny files).  The task count
+    is capped at the shuffle partition count; a task then writes one file per
+    date bucket it holds.
+    """
+    stats = stored.agg(F.count(F.lit(1)).alias("n"),
+                       F.count_distinct("obs_date").alias("d")).first()
+    n, dates = int(stats["n"]), max(int(stats["d"]), 1)
+    salts = max(1, -(-n // (dates * ROWS_PER_FILE)))
+    salt = F.pmod(F.xxhash64("run_id"), F.lit(salts))
+    tasks = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stored.repartition(max(1, min(dates * salts, tasks)), "obs_date", salt)
+
+
 def write_history(rows: DataFrame, path: str, batch_id: str) -> None:
     """Write typed OK rows as one batch partition per observation date.
 
     With dynamic partition overwrite, writing the same ``batch_id`` again
     replaces that batch's partitions instead of adding to them, which makes a
-    replayed batch harmless.  Rows are clustered by date and run, so each
-    task writes one file per date it holds and no task receives a whole day.
+    replayed batch harmless.
     """
-    stored = (typed_history(ok_for_storage(rows))
-              .withColumn("batch_id", F.lit(batch_id))
-              .repartition("obs_date", "run_id"))
+    stored = clustered_for_write(typed_history(ok_for_storage(rows))
+                                 .withColumn("batch_id", F.lit(batch_id)))
     (stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
@@ -68,9 +88,7 @@ def append_history(rows: DataFrame, path: str, batch_id: str, ok_only: bool = Tr
     of an existing store as they are.
     """
     kept = ok_for_storage(rows) if ok_only else rows
-    stored = (typed_history(kept)
-              .withColumn("batch_id", F.lit(batch_id))
-              .repartition("obs_date", "run_id"))
+    stored = clustered_for_write(typed_history(kept).withColumn("batch_id", F.lit(batch_id)))
     stored.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path)
 
 
