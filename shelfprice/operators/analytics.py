@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import cents, round_ratio_half_away
 from ..functions.timefn import month_start, utc_date
-from .marts import FORMAT_KEYS, comparable_rows, core_products, format_sums, ok_rows
+from .marts import COMPARABLE_COLUMNS, FORMAT_KEYS, comparable_rows, core_products, format_sums, ok_rows
 
 # A multi-buy deal: "N for €X.XX", case ignored; the leftmost one counts.
 DEAL_PATTERN = r"(?iU)(?<![0-9])([0-9]+)\s+for\s+€([0-9]+\.[0-9]{2})"
@@ -87,7 +87,7 @@ def cross_retailer_comparison(history: DataFrame) -> DataFrame:
     agree on one (none NULL), else NULL.  That check is a per-retailer
     aggregate, one row per retailer, joined back by retailer.
     """
-    comparable = comparable_rows(history)
+    comparable = comparable_rows(history, COMPARABLE_COLUMNS + ["currency"])
     keys = ["retailer"] + FORMAT_KEYS
     sums = format_sums(comparable, keys)
     currency = comparable.groupBy("retailer").agg(

@@ -28,21 +28,31 @@ SPREAD_COLUMNS = ["pack", "container", "pack_count", "full_per_litre", "zero_per
                   "spread_per_litre", "spread_pct"]
 
 # Columns that only decide between rows equal in everything the ranking names,
-# so that the pick never depends on row order.
-TIE_BREAK_COLUMNS = ["brand", "variant", "sugar_class", "pack", "container", "pack_count",
-                     "total_litres", "is_flavoured", "market", "currency", "unit_price_basis",
-                     "deposit", "sugar_g_per_serving", "source_url", "status"]
+# so that the pick never depends on row order.  Rows equal on a prefix of this
+# list that covers a query's output columns give that query the same output,
+# so each ranking sorts only on the prefix it needs (and reads only those
+# columns); the most often needed come first.
+TIE_BREAK_COLUMNS = ["sugar_class", "pack", "container", "pack_count", "currency", "market",
+                     "variant", "brand", "total_litres", "is_flavoured", "source_url",
+                     "unit_price_basis", "deposit", "sugar_g_per_serving", "status"]
 
 
-def latest_order(columns: list[str] | None = None):
+def tie_break_prefix(needed=None) -> list[str]:
+    """The shortest prefix of ``TIE_BREAK_COLUMNS`` holding every column of ``needed`` (all if None)."""
+    if needed is None:
+        return list(TIE_BREAK_COLUMNS)
+    last = max([TIE_BREAK_COLUMNS.index(c) for c in needed if c in TIE_BREAK_COLUMNS], default=-1)
+    return TIE_BREAK_COLUMNS[:last + 1]
+
+
+def latest_order(needed=None):
     """Newest first; equal times go to the later run (no run id is oldest); then the
     row whose price, unit price, title and promotion sort first, NULL first; then
-    the remaining columns of ``columns`` (all by default), ascending."""
+    the tie-break columns that ``needed`` requires, ascending."""
     order = [F.col("scraped_at").desc_nulls_last(), F.col("run_id").desc_nulls_last(),
              F.col("base_price").asc_nulls_first(), F.col("unit_price").asc_nulls_first(),
              F.col("title").asc_nulls_first(), F.col("clubcard_price_text").asc_nulls_first()]
-    rest = [c for c in TIE_BREAK_COLUMNS if columns is None or c in columns]
-    return order + [F.col(c).asc_nulls_first() for c in rest]
+    return order + [F.col(c).asc_nulls_first() for c in tie_break_prefix(needed)]
 
 
 def ok_rows(history: DataFrame) -> DataFrame:
@@ -55,24 +65,27 @@ def core_products(history: DataFrame) -> DataFrame:
             .withColumn("spread_ready", F.col("unit_price").isNotNull()))
 
 
-def newest_per_product(rows: DataFrame, keys=("retailer", "product_id")) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(*latest_order(rows.columns))
+def newest_per_product(rows: DataFrame, keys=("retailer", "product_id"), needed=None) -> DataFrame:
+    """The first row per key in ``latest_order``; ``needed`` names the output columns
+    the caller keeps (None: all), which bounds the tie-break columns."""
+    present = [c for c in tie_break_prefix(needed) if c in rows.columns]
+    w = Window.partitionBy(*keys).orderBy(*latest_order(present))
     return rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
-def latest_rows(history: DataFrame) -> DataFrame:
+def latest_rows(history: DataFrame, needed=None) -> DataFrame:
     """Newest OK row per (retailer, product_id), all columns kept."""
-    return newest_per_product(ok_rows(history))
+    return newest_per_product(ok_rows(history), needed=needed)
 
 
 def latest_prices(history: DataFrame) -> DataFrame:
-    return latest_rows(history).select(*LATEST_COLUMNS)
+    return latest_rows(history, LATEST_COLUMNS).select(*LATEST_COLUMNS)
 
 
-def comparable_rows(history: DataFrame) -> DataFrame:
+def comparable_rows(history: DataFrame, needed=COMPARABLE_COLUMNS) -> DataFrame:
     """Newest unflavoured, priced-per-litre OK row per product; filtered before ranking."""
     usable = core_products(history).filter(F.col("spread_ready"))
-    return newest_per_product(usable)
+    return newest_per_product(usable, needed=needed)
 
 
 def latest_comparable(history: DataFrame) -> DataFrame:
@@ -126,7 +139,7 @@ def spread_from_sums(sums: DataFrame, keys: list[str]) -> DataFrame:
 def sugar_tax_spread(history: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
     """Full against zero price per litre for each pack format with both."""
     keys = (extra_keys or []) + FORMAT_KEYS
-    comparable = comparable_rows(history)
+    comparable = comparable_rows(history, COMPARABLE_COLUMNS + keys)
     return spread_from_sums(format_sums(comparable, keys), keys)
 
 

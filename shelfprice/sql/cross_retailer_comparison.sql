@@ -5,7 +5,7 @@ WITH hist AS (
     FROM price_history
 ), comparable AS (
     SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (PARTITION BY retailer, product_id ORDER BY scraped_at DESC NULLS LAST, run_id DESC NULLS LAST, base_price ASC NULLS FIRST, unit_price ASC NULLS FIRST, title ASC NULLS FIRST, clubcard_price_text ASC NULLS FIRST, brand ASC NULLS FIRST, variant ASC NULLS FIRST, sugar_class ASC NULLS FIRST, pack ASC NULLS FIRST, container ASC NULLS FIRST, pack_count ASC NULLS FIRST, total_litres ASC NULLS FIRST, is_flavoured ASC NULLS FIRST, market ASC NULLS FIRST, currency ASC NULLS FIRST, unit_price_basis ASC NULLS FIRST, deposit ASC NULLS FIRST, sugar_g_per_serving ASC NULLS FIRST, source_url ASC NULLS FIRST, status ASC NULLS FIRST) AS rn
+        SELECT *, row_number() OVER (PARTITION BY retailer, product_id ORDER BY scraped_at DESC NULLS LAST, run_id DESC NULLS LAST, base_price ASC NULLS FIRST, unit_price ASC NULLS FIRST, title ASC NULLS FIRST, clubcard_price_text ASC NULLS FIRST, sugar_class ASC NULLS FIRST, pack ASC NULLS FIRST, container ASC NULLS FIRST, pack_count ASC NULLS FIRST, currency ASC NULLS FIRST, market ASC NULLS FIRST, variant ASC NULLS FIRST, brand ASC NULLS FIRST, total_litres ASC NULLS FIRST, is_flavoured ASC NULLS FIRST, source_url ASC NULLS FIRST, unit_price_basis ASC NULLS FIRST, deposit ASC NULLS FIRST, sugar_g_per_serving ASC NULLS FIRST, status ASC NULLS FIRST) AS rn
         FROM hist WHERE status = 'OK' AND is_flavoured = false AND unit_price IS NOT NULL) WHERE rn = 1
 ), sums AS (
     SELECT retailer, pack, container, pack_count,
