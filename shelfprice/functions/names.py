@@ -72,8 +72,13 @@ def nullif_empty(col: Column) -> Column:
 
 
 def _extract(col: Column, pattern: str, group: int) -> Column:
-    """The group of the leftmost match, or NULL when there is no match."""
-    return F.when(col.rlike(pattern), F.regexp_extract(col, pattern, group))
+    """The group of the leftmost match, or NULL when there is no match.
+
+    Every pattern here captures at least one character, so the empty text
+    that ``regexp_extract`` returns only means "no match", and one regular
+    expression pass per row is enough.
+    """
+    return nullif_empty(F.regexp_extract(col, pattern, group))
 
 
 def card_sku(testid: Column) -> Column:
@@ -137,6 +142,7 @@ def pack_count(name: Column) -> Column:
 def unit_litres(name: Column) -> Column:
     number = _extract(name, SIZE_PATTERN, 1).try_cast("double")
     unit = F.lower(F.regexp_extract(name, SIZE_PATTERN, 2))
+    # NULL number (no match, or text such as '1.2.3') gives NULL either way.
     return F.when(unit == "ml", number / 1000.0).otherwise(number)
 
 

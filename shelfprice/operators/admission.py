@@ -84,9 +84,10 @@ def first_seen_sku(eligible: DataFrame, payload: list[str] | None = None) -> Dat
 def _cap_step(cap: int):
     """One step of the admission loop over a run's cards, as a fold over an array.
 
-    The accumulator holds the SKUs seen in the run, the page being walked,
-    how many new SKUs that page has kept, whether the page has stopped, and
-    the admitted cards so far.
+    Each element is (query_idx, sku, idx), idx being the card's place in the
+    run's sorted card array.  The accumulator holds the SKUs seen in the run,
+    the page being walked, how many new SKUs that page has kept, whether the
+    page has stopped, and the places of the admitted cards.
     """
     def step(acc, card):
         new_page = acc["page"].isNull() | (acc["page"] != card["query_idx"])
@@ -103,7 +104,7 @@ def _cap_step(cap: int):
             kept_now.alias("kept"),
             (stopped | over).alias("stop"),
             F.when(skip | over, acc["out"]).otherwise(
-                F.concat(acc["out"], F.array(card))).alias("out"))
+                F.concat(acc["out"], F.array(card["idx"]))).alias("out"))
     return step
 
 
@@ -129,16 +130,17 @@ def sku_cap(eligible: DataFrame, cap: int | None = DEFAULT_CAP,
     fields = ["query_idx", "card_pos", "sku"] + payload
     runs = eligible.groupBy("run_id").agg(
         F.sort_array(F.collect_list(F.struct(*fields))).alias("_cards"))
-    empty_out = F.filter(F.col("_cards"), lambda c: F.lit(False))
+    slim = F.transform(F.col("_cards"), lambda c, i: F.struct(
+        c["query_idx"].alias("query_idx"), c["sku"].alias("sku"), i.alias("idx")))
     start = F.struct(
         F.array().cast("array<string>").alias("seen"),
         F.lit(None).cast("int").alias("page"),
         F.lit(0).alias("kept"),
         F.lit(False).alias("stop"),
-        empty_out.alias("out"))
-    folded = runs.select("run_id", F.aggregate(
-        F.col("_cards"), start, _cap_step(cap), lambda acc: acc["out"]).alias("_admitted"))
-    cards = folded.select("run_id", F.explode("_admitted").alias("_c"))
+        F.array().cast("array<int>").alias("out"))
+    places = F.aggregate(slim, start, _cap_step(cap), lambda acc: acc["out"])
+    admitted = F.transform(places, lambda i: F.element_at(F.col("_cards"), i + 1))
+    cards = runs.select("run_id", F.explode(admitted).alias("_c"))
     return cards.select("run_id", F.col("_c.sku").alias("sku"), F.col("_c.query_idx").alias("query_idx"),
                         F.col("_c.card_pos").alias("card_pos"),
                         *[F.col(f"_c.{c}").alias(c) for c in payload])

@@ -39,8 +39,23 @@ def captured_pages(spark, tables_dir):
     return read_table(spark, tables_dir, "captured_pages")
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives as fewer splits than the cluster has cores.
+
+    Card cleaning is many regular expressions per row, so it should run on
+    every core.  A large input already arrives as many splits and is left
+    alone; a few large files (one split each) are spread round-robin once.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def card_feed(spark, tables_dir):
-    return read_table(spark, tables_dir, "card_feed")
+    return spread_small_scan(read_table(spark, tables_dir, "card_feed"))
 
 
 def price_history(spark, tables_dir):
