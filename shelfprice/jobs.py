@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .functions import labels as LB
 from .functions.timefn import iso_utc_text, to_second, utc_date
 from .operators import admission as A
 from .operators import analytics as AN
@@ -308,6 +307,10 @@ def approx_sku_reach(spark, tables_dir):
     return AN.approx_sku_reach(_history(spark, tables_dir))
 
 
+def price_change_events(spark, tables_dir):
+    return AN.price_change_events(_history(spark, tables_dir))
+
+
 def unit_price_quantiles(spark, tables_dir):
     return AN.unit_price_quantiles(_history(spark, tables_dir))
 

@@ -8,12 +8,12 @@ bounded whatever the group's size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import cents, round_ratio_half_away
 from ..functions.timefn import month_start, utc_date
-from .marts import COMPARABLE_COLUMNS, FORMAT_KEYS, comparable_rows, core_products, format_sums, ok_rows
+from .marts import COMPARABLE_COLUMNS, FORMAT_KEYS, comparable_rows, newest_per_product, core_products, format_sums, ok_rows
 
 # A multi-buy deal: "N for €X.XX", case ignored; the leftmost one counts.
 DEAL_PATTERN = r"(?iU)(?<![0-9])([0-9]+)\s+for\s+€([0-9]+\.[0-9]{2})"
@@ -96,3 +96,36 @@ def cross_retailer_comparison(history: DataFrame) -> DataFrame:
     return (sums.join(currency, "retailer", "left")
             .select("retailer", "pack", "container", "pack_count", "currency",
                     F.col("_rows").alias("products"), "full_mean", "zero_mean"))
+
+
+def price_change_events(history: DataFrame) -> DataFrame:
+    """Days on which a product's closing shelf price at a retailer changed.
+
+    The closing price of a day is the base price of that day's newest OK row
+    (the ``latest_prices`` ranking within the day), so a product observed by
+    several runs a day contributes one price per day.  Each closing price is
+    compared with the one of the product's previous observed day; a row is
+    emitted when they differ (NULL counts as a value).  ``change`` is new minus
+    old to the cent, ``change_pct`` is 100 times change over the old price to
+    one place, halves away from zero, NULL when the old price is NULL or 0.
+
+    The daily close is a top-1 per (retailer, product, day), cut before the
+    shuffle; the comparison is a ``lag`` over one product's days, so a
+    product that fills a third of all rows still has one row per day there.
+    """
+    daily = newest_per_product(
+        ok_rows(history).withColumn("date", utc_date(F.col("scraped_at"))),
+        keys=("retailer", "product_id", "date"), needed=[])
+    closes = daily.select("retailer", "product_id", "date", "base_price")
+    w = Window.partitionBy("retailer", "product_id").orderBy("date")
+    paired = closes.select(
+        "retailer", "product_id", "date", F.col("base_price").alias("new_price"),
+        F.lag("date").over(w).alias("prev_date"), F.lag("base_price").over(w).alias("old_price"))
+    changed = paired.filter(F.col("prev_date").isNotNull() &
+                            ~F.col("new_price").eqNullSafe(F.col("old_price")))
+    old_c, new_c = cents(F.col("old_price")), cents(F.col("new_price"))
+    tenths = round_ratio_half_away((new_c - old_c) * 1000, old_c)
+    return changed.select(
+        "retailer", "product_id", "date", "prev_date", "old_price", "new_price",
+        ((new_c - old_c).cast("double") / 100).alias("change"),
+        F.when(F.col("old_price") != 0, tenths.cast("double") / 10).alias("change_pct"))
