@@ -156,6 +156,13 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return df.select("scraped_at", "obs_date", *TYPED_HISTORY_COLUMNS[1:])
 
 
+def read_batch(spark: SparkSession, path: str, batch_id: str) -> DataFrame:
+    """The stored rows of one batch (typed, with ``obs_date``); reads only that batch's folders."""
+    df = spark.read.option("basePath", path).parquet(path)
+    return df.filter(F.col("batch_id") == batch_id).select(
+        "scraped_at", "obs_date", *TYPED_HISTORY_COLUMNS[1:])
+
+
 def append_and_count(spark: SparkSession, rows: DataFrame, path: str, batch_id: str) -> int:
     """Append a batch of OK rows and return the row count of the history afterwards."""
     append_history(rows, path, batch_id)

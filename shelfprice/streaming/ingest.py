@@ -5,13 +5,16 @@ checkpoint, and every micro-batch is handled in ``foreachBatch`` by the same
 code as the daily batch run:
 
 * ``incremental_ingest`` parses, admits and stores each batch's runs
-  (``process_pages``), then refreshes the marts from the whole history.
+  (``process_pages``), then folds the stored batch into the mart state
+  (``MartState``): merged latest and comparable tables and the trend days the
+  batch touched, so a batch never rescans the whole history.
   Storing skips runs already stored, and each batch is written under a batch
   id made of the checkpoint's identity and the batch number with dynamic
   partition overwrite, so a replayed batch or a restart after a crash never
   stores a run twice.  A run must land whole in one file, which the file
   source never splits across batches; runs that land late are simply
-  processed when they arrive, since the marts are recomputed from history.
+  processed when they arrive: the merges rank by time, whatever the order
+  of arrival, and a late day's trend rows are recomputed when it arrives.
 * ``capture_health`` keeps running page counts per retailer and day with
   Spark's own streaming state: repeated deliveries are removed by
   ``dropDuplicates`` on the page fingerprint, and the counts are a streaming
@@ -35,7 +38,7 @@ from ..operators.observations import failure_status
 from ..plans.daily import process_pages
 from ..schema import CAPTURED_PAGES_SCHEMA
 from ..sources import history as H
-from ..sources import marts as MS
+from ..sources.mart_state import MartState
 
 HEALTH_KEYS = ["retailer", "date"]
 # A repeated delivery of a page has the same values in these columns.
@@ -58,12 +61,20 @@ def stream_tag(checkpoint_path: str) -> str:
     return hashlib.sha256(checkpoint_path.encode("utf-8")).hexdigest()[:12]
 
 
-def _refresh(spark: SparkSession, history_path: str, marts_path: str,
+def _refresh(spark: SparkSession, history_path: str, marts_path: str, batch_id: str,
              marts: Sequence[str]) -> None:
+    """Fold the batch just stored into the mart state and republish the marts.
+
+    The first batch builds the state from the whole history; every later
+    batch reads only its own rows and the history partitions of its dates.
+    """
     history = H.read_history(spark, history_path)
-    computed = MS.compute_marts(history)
-    for name in marts:
-        MS.write_mart(computed[name], MS.mart_path(marts_path, name))
+    state = MartState(spark, marts_path)
+    if not state.exists():
+        state.bootstrap(history)
+    else:
+        state.apply(H.read_batch(spark, history_path, batch_id), history)
+    state.publish(marts_path, marts)
 
 
 def incremental_ingest(spark: SparkSession, landing_dir: str, retailers: DataFrame,
@@ -76,9 +87,9 @@ def incremental_ingest(spark: SparkSession, landing_dir: str, retailers: DataFra
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
-        process_pages(session, batch, retailers, brands, history_path, cap,
-                      batch_id=f"stream-{tag}-{epoch:08d}")
-        _refresh(session, history_path, marts_path, marts)
+        label = f"stream-{tag}-{epoch:08d}"
+        process_pages(session, batch, retailers, brands, history_path, cap, batch_id=label)
+        _refresh(session, history_path, marts_path, label, marts)
 
     query = (page_stream(spark, landing_dir, max_files_per_trigger)
              .writeStream.foreachBatch(on_batch)
