@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources.tables import spread_small_scan
+
 CARD_PREFIX = "ProductCardWrapper-"
 BRAND_TESTID = "ProductCardAQABrand"
 BADGE_PREFIX = "promotionBadge-"
@@ -223,9 +225,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     cols = PAGE_COLUMNS + ["html"]
     slim = pages.select(*cols)
     if not slim.isStreaming:
-        cores = slim.sparkSession.sparkContext.defaultParallelism
-        if slim.rdd.getNumPartitions() < cores:
-            slim = slim.repartition(cores)
+        slim = spread_small_scan(slim)
     return slim.mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 

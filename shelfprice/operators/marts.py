@@ -55,6 +55,19 @@ def latest_order(needed=None):
     return order + [F.col(c).asc_nulls_first() for c in tie_break_prefix(needed)]
 
 
+# Columns the latest, spread and trend marts read from the history (ranking
+# and tie-break columns included); caches of the history keep only these.
+MART_INPUT_COLUMNS = ["scraped_at", "run_id", "retailer", "product_id", "brand", "variant",
+                      "sugar_class", "pack", "container", "pack_count", "title", "base_price",
+                      "unit_price", "clubcard_price_text", "total_litres", "is_flavoured",
+                      "currency", "market", "status"]
+
+
+def mart_input(history: DataFrame) -> DataFrame:
+    """OK rows of the history, projected to what the marts and reports read."""
+    return ok_rows(history).select(*MART_INPUT_COLUMNS)
+
+
 def ok_rows(history: DataFrame) -> DataFrame:
     return history.filter(F.col("status") == "OK")
 
