@@ -146,3 +146,32 @@ def test_extract_cards_from_captured_pages(spark):
     # Positions run from 0 without gaps on every page.
     gaps = cards.groupBy("page_id").agg({"card_pos": "max", "*": "count"}).collect()
     assert all(r["max(card_pos)"] + 1 == r["count(1)"] for r in gaps)
+
+
+def test_page_files_read_like_captured_pages(spark, tmp_path):
+    """Pages saved as HTML files with a manifest read back as the page table."""
+    from shelfprice.operators.pages import extract_cards
+    from shelfprice.sources.page_files import read_page_files
+
+    folder = tables_dir("sf0.001")
+    pages = duckdb.sql(
+        f"SELECT page_id, retailer, run_id, query_idx, query, page_url, scraped_at, http_status, "
+        f"error_type, html FROM read_parquet('{folder}/captured_pages.parquet')").fetchall()
+    html_dir = tmp_path / "html"
+    html_dir.mkdir()
+    manifest = []
+    for row in pages:
+        body = row[-1]
+        name = None
+        if body is not None:
+            name = f"page-{row[0]}.html"
+            (html_dir / name).write_text(body, encoding="utf-8")
+        manifest.append((*row[:-1], name))
+    schema = ("page_id bigint, retailer string, run_id bigint, query_idx int, query string, "
+              "page_url string, scraped_at timestamp, http_status int, error_type string, "
+              "file_name string")
+    read = read_page_files(spark, str(html_dir), spark.createDataFrame(manifest, schema))
+    assert read.count() == len(pages)
+    by_id = {r["page_id"]: r["html"] for r in read.collect()}
+    assert by_id == {row[0]: row[-1] for row in pages}
+    assert_same_rows(extract_cards(read).collect(), jobs.extract_cards(spark, folder).collect(), "files")
