@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import bounded_broadcast
+from .common import bounded_broadcast, one_row_join
 
 DEFAULT_CAP = 60
 
@@ -42,25 +42,25 @@ def brand_filter(cards: DataFrame, brands: DataFrame, brand_col: str = "brand")
 
     An empty brand list keeps every card.
     """
-    listed = _brand_keys(brands)
-    if listed.limit(1).count() == 0:
-        return cards
-    return (cards.withColumn("_brand_key", _card_brand_key(brand_col))
-            .join(bounded_broadcast(listed), "_brand_key", "left_semi")
-            .drop("_brand_key"))
+    return (with_brand_flag(cards, brands, brand_col, "_branded")
+            .filter(F.col("_branded")).drop("_branded"))
 
 
 def with_brand_flag(cards: DataFrame, brands: DataFrame, brand_col: str = "brand",
                     flag: str = "branded") -> DataFrame:
-    """Add ``flag``: whether the card passes ``brand_filter`` (every row kept)."""
-    listed = _brand_keys(brands)
-    if listed.limit(1).count() == 0:
-        return cards.withColumn(flag, F.lit(True))
-    marks = listed.withColumn("_listed", F.lit(True))
-    return (cards.withColumn("_brand_key", _card_brand_key(brand_col))
-            .join(bounded_broadcast(marks), "_brand_key", "left")
-            .withColumn(flag, F.coalesce(F.col("_listed"), F.lit(False)))
-            .drop("_brand_key", "_listed"))
+    """Add ``flag``: whether the card passes ``brand_filter`` (every row kept).
+
+    The listed brands (distinct, lower-cased) are joined to the cards, and
+    the list's size comes along as a one-row aggregate, so the empty-list
+    rule is part of the plan rather than a separate job.
+    """
+    marks = _brand_keys(brands).withColumn("_listed", F.lit(True))
+    size = brands.agg(F.count(F.lit(1)).alias("_n_brands"))
+    joined = (cards.withColumn("_brand_key", _card_brand_key(brand_col))
+              .join(bounded_broadcast(marks), "_brand_key", "left"))
+    return (one_row_join(joined, size)
+            .withColumn(flag, F.coalesce(F.col("_listed"), F.lit(False)) | (F.col("_n_brands") == 0))
+            .drop("_brand_key", "_listed", "_n_brands"))
 
 
 def priced_cards(cards: DataFrame) -> DataFrame:

@@ -7,18 +7,36 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 
-# Largest dimension table (rows) that is shipped to every executor.  Beyond
-# it the join falls back to a shuffle, which adaptive execution may still
-# turn into a broadcast once the real size is known.
+# Largest dimension table (rows) that is gathered into one value, and largest
+# estimated size (bytes) of a table shipped to every executor.  Beyond them a
+# join falls back to a shuffle, which adaptive execution may still turn into
+# a broadcast once the real size is known.
 BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` (an upper bound for scans), without running a job."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:  # no plan statistics available in this session
+        return None
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its estimated size is at most ``max_bytes``, else ``df`` unchanged.
+
+    The estimate comes from file sizes and the plan, so the check costs no
+    job.  Without an estimate the rows are counted (up to the row bound).
+    """
+    size = estimated_bytes(df)
+    if size is None:
+        fits = df.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+    else:
+        fits = size <= max_bytes
+    return F.broadcast(df) if fits else df
 
 
 def bounded_rows(df: DataFrame, what: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
