@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 # conversions stable; AQE coalesces the many small shuffle partitions of
 # report-sized outputs and splits skewed ones; the Arrow batch size bounds the
 # memory a Python worker needs when page bodies (tens of KB each) cross into
-# the HTML parser.
+# the HTML parser; RocksDB keeps streaming state (one key per distinct page
+# in the capture-health stream) on local disk instead of the executor heap.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -21,6 +22,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
