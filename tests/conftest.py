@@ -13,11 +13,12 @@ from decimal import Decimal
 import duckdb
 import pytest
 
+from shelfprice.session import build_session
+
+# Collected timestamps are rendered in the process's zone; UTC keeps them comparable.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from shelfprice.session import build_session  # noqa: E402
-
 TABLES = ["retailers", "search_terms", "brands", "captured_pages", "card_feed", "price_history"]
 
 
