@@ -206,6 +206,10 @@ def page_load(spark, tables_dir):
     return verdicts
 
 
+def capture_gaps(spark, tables_dir):
+    return P.capture_gaps(TB.captured_pages(spark, tables_dir), TB.search_terms(spark, tables_dir))
+
+
 def run_records(spark, tables_dir):
     return _run_records(spark, tables_dir).select(*RU.RECORD_COLUMNS)
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.timefn import utc_date
+
 from .cards import clean_cards
-from .common import bounded_broadcast
+from .common import bounded_broadcast, bounded_rows, one_row_join
 from .html_cards import card_rows, page_rows, parse_pages
+from .observations import failure_status
 
 # A page that repeats an earlier one has the same values in these columns.
 REPEAT_KEYS = ["run_id", "query_idx", "http_status", "error_type", "body_hash"]
@@ -86,3 +89,39 @@ def page_verdicts(pages: DataFrame, retailers: DataFrame, terms: DataFrame) -> D
                .otherwise("ok"))
     return checked.withColumn("verdict", verdict).select(
         "page_id", "retailer", "run_id", "query_idx", "scraped_at", "http_status", "verdict")
+
+
+def capture_gaps(pages: DataFrame, terms: DataFrame) -> DataFrame:
+    """Retailer-days on which a search term got no usable page (status 200 with a body).
+
+    A retailer-day is any UTC date on which the retailer has a captured page.
+    Every search term is expected on each of them: a term that was fetched
+    without success, or not fetched at all, is a gap.  ``attempts`` counts the
+    term's pages that day (0 when it was not fetched) and ``last_status`` is
+    the status of its latest attempt: ``HTTP_<code>``, ``PARSE_ERROR:<type>``
+    or ``PARSE_ERROR:EmptyBody`` (NULL when not fetched).
+
+    Page stats are one aggregation per (retailer, day, term); the expected
+    terms come from the search-term catalogue, gathered into one array (its
+    size is checked) and expanded per retailer-day, so no large input meets
+    another in a product.
+    """
+    dated = pages.select(
+        "retailer", "query_idx", "page_id", "scraped_at", "http_status", "error_type",
+        utc_date(F.col("scraped_at")).alias("date"), F.col("html").isNotNull().alias("_body"))
+    status = failure_status(F.col("http_status"), F.col("error_type"), F.col("_body"))
+    stats = dated.groupBy("retailer", "date", "query_idx").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if((F.col("http_status") == 200) & F.col("_body")).alias("_ok"),
+        F.max(F.struct("scraped_at", "page_id", status.alias("status"))).alias("_last"))
+    days = dated.select("retailer", "date").distinct()
+    term_list = bounded_rows(terms.select("query_idx", "query"), "search terms").agg(
+        F.collect_list(F.struct("query_idx", "query")).alias("_terms"))
+    expected = one_row_join(days, term_list).select(
+        "retailer", "date", F.explode("_terms").alias("_t")).select(
+        "retailer", "date", F.col("_t.query_idx").alias("query_idx"), F.col("_t.query").alias("query"))
+    joined = expected.join(stats, ["retailer", "date", "query_idx"], "left")
+    return joined.filter(F.coalesce(F.col("_ok"), F.lit(0)) == 0).select(
+        "retailer", "date", "query_idx", "query",
+        F.coalesce(F.col("attempts"), F.lit(0)).cast("bigint").alias("attempts"),
+        F.col("_last.status").alias("last_status"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from shelfprice.operators import admission as A
 from shelfprice.operators import cards as C
 from shelfprice.operators.html_cards import parse_cards
@@ -147,3 +145,22 @@ def test_cap_equals_first_seen_when_no_page_exceeds_it(spark):
     rows = [(r, q, p, f"S{(r * 7 + q * 3 + p) % 9}", "Fizz", f"x, €{p}.00")
             for r in range(3) for q in range(3) for p in range(5)]
     assert _admit(spark, rows, ["Fizz"], 1000) == _admit(spark, rows, ["Fizz"], None)
+
+
+def test_capture_gaps_include_terms_never_fetched(spark):
+    import datetime as dt
+
+    from shelfprice.operators.pages import capture_gaps
+    from shelfprice.schema import CAPTURED_PAGES_SCHEMA
+
+    # Made-up pages: term 0 fetched fine, term 1 failed twice, term 2 never fetched.
+    t = dt.datetime(2026, 6, 1, 8, 0, 0)
+    pages = spark.createDataFrame([
+        (1, "shop", 7, 0, "cola", "/s?q=cola", t, 200, None, "<html></html>"),
+        (2, "shop", 7, 1, "zero", "/s?q=zero", t, 503, None, None),
+        (3, "shop", 7, 1, "zero", "/s?q=zero", t + dt.timedelta(seconds=5), 403, None, "denied"),
+    ], CAPTURED_PAGES_SCHEMA)
+    terms = spark.createDataFrame([(0, "cola"), (1, "zero"), (2, "diet")], "query_idx int, query string")
+    got = sorted(tuple(r) for r in capture_gaps(pages, terms).collect())
+    assert got == [("shop", dt.date(2026, 6, 1), 1, "zero", 2, "HTTP_403"),
+                   ("shop", dt.date(2026, 6, 1), 2, "diet", 0, None)]
