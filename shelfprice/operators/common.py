@@ -13,6 +13,8 @@ from ..session import checkpoint_root
 # a broadcast once the real size is known.
 BROADCAST_MAX_ROWS = 200_000
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+# Largest estimated size (bytes) of a table that is numbered in a single task.
+SINGLE_TASK_MAX_BYTES = 32 * 1024 * 1024
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
@@ -51,15 +53,21 @@ def bounded_rows(df: DataFrame, what: str, max_rows: int = BROADCAST_MAX_ROWS) -
     return df
 
 
-def number_rows(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
-    """Add a 1-based position in ``order`` without moving all rows into one task.
+def number_rows(df: DataFrame, order: list[Column], name: str = "pos",
+                single_task_max_bytes: int = SINGLE_TASK_MAX_BYTES) -> DataFrame:
+    """Add a 1-based position in ``order``; ``order`` must be a total order.
 
-    The rows are range-partitioned and sorted, tagged with their partition and
-    in-partition row number, and pinned with a reliable checkpoint so that the
-    tags stay fixed.  Each partition's offset is the number of rows before it,
-    a table with one row per partition.  ``order`` must be a total order for
-    positions to be deterministic.
+    When the optimizer's size estimate of ``df`` (an upper bound, no job
+    needed) is at most ``single_task_max_bytes``, the rows are numbered by a
+    plain ``row_number`` window in one task.  Otherwise no task receives all
+    rows: the rows are range-partitioned and sorted, tagged with their
+    partition and in-partition row number, and pinned with a reliable
+    checkpoint so that the tags stay fixed.  Each partition's offset is the
+    number of rows before it, a table with one row per partition.
     """
+    size = estimated_bytes(df)
+    if size is not None and size <= single_task_max_bytes:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
     checkpoint_root(df.sparkSession)
     tagged = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()).checkpoint()
     tagged = tagged.withColumn("_part", F.shiftright("_rid", _ROW_BITS))

@@ -183,3 +183,17 @@ def test_plans_push_filters_and_prune_columns(spark):
         assert unused not in read
     cards = _formatted_plan(jobs.enrich_products(spark, folder))
     assert "Python" not in cards and "ArrowEval" not in cards
+
+
+def test_numbering_paths_agree(spark):
+    """The one-task and the distributed numbering give the same positions."""
+    from shelfprice.operators.common import number_rows
+
+    folder = tables_dir("sf0.01")
+    latest = M.latest_prices(H.typed_history(TB.price_history(spark, folder)))
+    order = R.latest_report_order()
+    small = number_rows(latest, order, single_task_max_bytes=1 << 40)
+    spread_out = number_rows(latest.repartition(5), order, single_task_max_bytes=0)
+    key = ("retailer", "product_id", "pos")
+    assert sorted(small.select(*key).collect()) == sorted(spread_out.select(*key).collect())
+    assert spread_out.agg({"pos": "max"}).first()[0] == latest.count()
