@@ -315,6 +315,10 @@ def price_change_events(spark, tables_dir):
     return AN.price_change_events(_history(spark, tables_dir))
 
 
+def promotion_calendar(spark, tables_dir):
+    return AN.promotion_calendar(_history(spark, tables_dir))
+
+
 def unit_price_quantiles(spark, tables_dir):
     return AN.unit_price_quantiles(_history(spark, tables_dir))
 

@@ -113,10 +113,7 @@ def price_change_events(history: DataFrame) -> DataFrame:
     shuffle; the comparison is a ``lag`` over one product's days, so a
     product that fills a third of all rows still has one row per day there.
     """
-    daily = newest_per_product(
-        ok_rows(history).withColumn("date", utc_date(F.col("scraped_at"))),
-        keys=("retailer", "product_id", "date"), needed=[])
-    closes = daily.select("retailer", "product_id", "date", "base_price")
+    closes = _daily_close(history).select("retailer", "product_id", "date", "base_price")
     w = Window.partitionBy("retailer", "product_id").orderBy("date")
     paired = closes.select(
         "retailer", "product_id", "date", F.col("base_price").alias("new_price"),
@@ -129,3 +126,39 @@ def price_change_events(history: DataFrame) -> DataFrame:
         "retailer", "product_id", "date", "prev_date", "old_price", "new_price",
         ((new_c - old_c).cast("double") / 100).alias("change"),
         F.when(F.col("old_price") != 0, tenths.cast("double") / 10).alias("change_pct"))
+
+
+def _daily_close(history: DataFrame) -> DataFrame:
+    """The newest OK row of each product at each retailer on each UTC day."""
+    return newest_per_product(
+        ok_rows(history).withColumn("date", utc_date(F.col("scraped_at"))),
+        keys=("retailer", "product_id", "date"), needed=[])
+
+
+def promotion_calendar(history: DataFrame) -> DataFrame:
+    """Stretches of consecutive observed days on which a product carried the same promotion.
+
+    A day's promotion is the promotion text of its closing row (empty text
+    counts as none).  Consecutive means consecutive among the days the
+    product was observed at that retailer, so a day without observations
+    does not break a stretch.  One row per stretch with a promotion: its
+    text, first and last day, and the number of observed days in it.
+
+    A ``lag`` marks each day whose promotion differs from the previous
+    observed day's, and a running sum of those marks numbers the stretches;
+    both run over one product's days, never over its raw rows.
+    """
+    days = _daily_close(history).select(
+        "retailer", "product_id", "date",
+        F.when(F.length("clubcard_price_text") > 0, F.col("clubcard_price_text")).alias("promo"))
+    w = Window.partitionBy("retailer", "product_id").orderBy("date")
+    marked = days.withColumn(
+        "_new", (~F.col("promo").eqNullSafe(F.lag("promo").over(w))).cast("int"))
+    numbered = marked.withColumn(
+        "_stretch", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return (numbered.filter(F.col("promo").isNotNull())
+            .groupBy("retailer", "product_id", "_stretch", "promo")
+            .agg(F.min("date").alias("first_day"), F.max("date").alias("last_day"),
+                 F.count(F.lit(1)).alias("days"))
+            .select("retailer", "product_id", F.col("promo").alias("promotion"), "first_day",
+                    "last_day", "days"))
