@@ -158,6 +158,8 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 
 def read_batch(spark: SparkSession, path: str, batch_id: str) -> DataFrame:
     """The stored rows of one batch (typed, with ``obs_date``); reads only that batch's folders."""
+    if not path_exists(spark, path):
+        return read_history(spark, path)
     df = spark.read.option("basePath", path).parquet(path)
     return df.filter(F.col("batch_id") == batch_id).select(
         "scraped_at", "obs_date", *TYPED_HISTORY_COLUMNS[1:])

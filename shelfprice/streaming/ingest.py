@@ -35,10 +35,8 @@ from ..functions.timefn import utc_date
 from ..operators.admission import DEFAULT_CAP
 from ..operators.html_cards import page_rows, parse_pages
 from ..operators.observations import failure_status
-from ..plans.daily import process_pages
+from ..plans.daily import process_pages, refresh_marts
 from ..schema import CAPTURED_PAGES_SCHEMA
-from ..sources import history as H
-from ..sources.mart_state import MartState
 
 HEALTH_KEYS = ["retailer", "date"]
 # A repeated delivery of a page has the same values in these columns.
@@ -61,22 +59,6 @@ def stream_tag(checkpoint_path: str) -> str:
     return hashlib.sha256(checkpoint_path.encode("utf-8")).hexdigest()[:12]
 
 
-def _refresh(spark: SparkSession, history_path: str, marts_path: str, batch_id: str,
-             marts: Sequence[str]) -> None:
-    """Fold the batch just stored into the mart state and republish the marts.
-
-    The first batch builds the state from the whole history; every later
-    batch reads only its own rows and the history partitions of its dates.
-    """
-    history = H.read_history(spark, history_path)
-    state = MartState(spark, marts_path)
-    if not state.exists():
-        state.bootstrap(history)
-    else:
-        state.apply(H.read_batch(spark, history_path, batch_id), history)
-    state.publish(marts_path, marts)
-
-
 def incremental_ingest(spark: SparkSession, landing_dir: str, retailers: DataFrame,
                        brands: DataFrame, history_path: str, marts_path: str,
                        checkpoint_path: str, cap: int | None = DEFAULT_CAP,
@@ -89,7 +71,7 @@ def incremental_ingest(spark: SparkSession, landing_dir: str, retailers: DataFra
         session = batch.sparkSession
         label = f"stream-{tag}-{epoch:08d}"
         process_pages(session, batch, retailers, brands, history_path, cap, batch_id=label)
-        _refresh(session, history_path, marts_path, label, marts)
+        refresh_marts(session, history_path, marts_path, label, marts)
 
     query = (page_stream(spark, landing_dir, max_files_per_trigger)
              .writeStream.foreachBatch(on_batch)
