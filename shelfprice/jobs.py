@@ -371,6 +371,11 @@ def promotion_calendar(spark, tables_dir):
     return AN.promotion_calendar(_history(spark, tables_dir))
 
 
+def price_index(spark, tables_dir):
+    """Chained like-for-like shelf-price index per retailer and observed day."""
+    return AN.price_index(_history(spark, tables_dir))
+
+
 def unit_price_quantiles(spark, tables_dir):
     """Approximate median and 90th percentile price per litre per format and class."""
     return AN.unit_price_quantiles(_history(spark, tables_dir))

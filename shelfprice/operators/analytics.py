@@ -162,3 +162,58 @@ def promotion_calendar(history: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("days"))
             .select("retailer", "product_id", F.col("promo").alias("promotion"), "first_day",
                     "last_day", "days"))
+
+
+def price_index(history: DataFrame) -> DataFrame:
+    """A chained like-for-like shelf-price index per retailer and observed day.
+
+    Prices are daily closes (as in ``price_change_events``), in cents.  A
+    retailer's observed days are the UTC days on which it has any close; rows
+    without a readable day are left out.  The link of a day compares it with
+    the retailer's previous observed day over the products with a positive
+    close on both: the sum of their new closes over the sum of their old ones
+    (a ratio of sums of whole cents, so the same whatever the partitioning).
+    ``price_index`` starts at 100 on a retailer's first day and multiplies the
+    links in day order; a day without matched products keeps the index
+    (``link`` NULL, ``matched`` 0).  ``products`` counts the products closed
+    that day.
+
+    Each product's previous observed day comes from one ``lag`` over its own
+    days, so it is matched exactly when it was seen on the retailer's previous
+    day.  The rows are then summed per (retailer, day, previous day) with
+    map-side partial aggregation, which leaves a table of about one row per
+    retailer and day; only that small table goes through the per-retailer
+    windows, so a retailer holding a third of all rows is no hot task.  The
+    retailer's previous day comes from a range window over that small table
+    rather than a join back to it, so the history is read once.
+    """
+    closes = (_daily_close(history).filter(F.col("date").isNotNull())
+              .select("retailer", "product_id", "date", cents(F.col("base_price")).alias("_c")))
+    w = Window.partitionBy("retailer", "product_id").orderBy("date")
+    paired = closes.select("retailer", "date", "_c",
+                           F.lag("date").over(w).alias("_pd"), F.lag("_c").over(w).alias("_pc"))
+    both = (F.col("_c") > 0) & (F.col("_pc") > 0)
+    per_prev = paired.groupBy("retailer", "date", "_pd").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count(F.when(both, True)).alias("_m"),
+        F.sum(F.when(both, F.col("_pc"))).alias("_old"),
+        F.sum(F.when(both, F.col("_c"))).alias("_new"))
+    # The retailer's previous observed day, read off the small table itself so
+    # that the history is scanned once: the latest day strictly before this one.
+    before = (Window.partitionBy("retailer").orderBy(F.unix_date(F.col("date")))
+              .rangeBetween(Window.unboundedPreceding, -1))
+    hit = F.col("_pd") == F.col("prev_date")
+    linked = (per_prev.withColumn("prev_date", F.max("date").over(before))
+              .groupBy("retailer", "date").agg(
+                  F.max("prev_date").alias("prev_date"),
+                  F.sum("_n").alias("products"),
+                  F.sum(F.when(hit, F.col("_m")).otherwise(0)).alias("matched"),
+                  F.sum(F.when(hit, F.col("_old"))).alias("_old"),
+                  F.sum(F.when(hit, F.col("_new"))).alias("_new"))
+              .select("retailer", "date", "prev_date", "products", "matched",
+                      F.when(F.col("matched") > 0,
+                             F.col("_new").cast("double") / F.col("_old")).alias("link")))
+    day_w = Window.partitionBy("retailer").orderBy("date")
+    running = day_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    growth = F.sum(F.log(F.coalesce(F.col("link"), F.lit(1.0)))).over(running)
+    return linked.withColumn("price_index", F.exp(growth) * 100)
