@@ -410,8 +410,11 @@ def spread_magnitude(spark, tables_dir):
 
 def spread_kpis(spark, tables_dir):
     """Headline figures: products tracked, mean positive and widest spread, formats."""
-    history = _history(spark, tables_dir)
-    return R.spread_kpis(M.latest_prices(history), M.sugar_tax_spread(history))
+    products = M.products_with_comparable(_history(spark, tables_dir),
+                                          M.COMPARABLE_COLUMNS + M.FORMAT_KEYS)
+    comparable = products.filter(F.col("_comparable"))
+    spread = M.spread_from_sums(M.format_sums(comparable, M.FORMAT_KEYS), M.FORMAT_KEYS)
+    return R.spread_kpis(products, spread)
 
 
 def promo_count(spark, tables_dir):

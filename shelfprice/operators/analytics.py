@@ -84,18 +84,22 @@ def cross_retailer_comparison(history: DataFrame) -> DataFrame:
     """Mean latest full and zero price per litre for each retailer and format.
 
     The currency shown is the retailer's when all of its comparable rows
-    agree on one (none NULL), else NULL.  That check is a per-retailer
-    aggregate, one row per retailer, joined back by retailer.
+    agree on one (none NULL), else NULL.  The pieces of that check (smallest
+    and largest currency, counts) are gathered in the same aggregation as the
+    format sums and rolled up per retailer over that small table, so the
+    history is read and ranked once.
     """
     comparable = comparable_rows(history, COMPARABLE_COLUMNS + ["currency"])
     keys = ["retailer"] + FORMAT_KEYS
-    sums = format_sums(comparable, keys)
-    currency = comparable.groupBy("retailer").agg(
-        F.when((F.min("currency") == F.max("currency")) &
-               (F.count("currency") == F.count(F.lit(1))), F.min("currency")).alias("currency"))
-    return (sums.join(currency, "retailer", "left")
-            .select("retailer", "pack", "container", "pack_count", "currency",
-                    F.col("_rows").alias("products"), "full_mean", "zero_mean"))
+    sums = format_sums(comparable, keys,
+                       F.min("currency").alias("_cur_min"), F.max("currency").alias("_cur_max"),
+                       F.count("currency").alias("_cur_n"))
+    per_retailer = Window.partitionBy("retailer")
+    agree = ((F.min("_cur_min").over(per_retailer) == F.max("_cur_max").over(per_retailer)) &
+             (F.sum("_cur_n").over(per_retailer) == F.sum("_rows").over(per_retailer)))
+    return sums.select("retailer", "pack", "container", "pack_count",
+                       F.when(agree, F.min("_cur_min").over(per_retailer)).alias("currency"),
+                       F.col("_rows").alias("products"), "full_mean", "zero_mean")
 
 
 def price_change_events(history: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ are matched by one conditional aggregation per format, never by a self-join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import WIDE, cents, mean_from_cents, round_ratio_half_away
@@ -101,6 +101,23 @@ def comparable_rows(history: DataFrame, needed=COMPARABLE_COLUMNS) -> DataFrame:
     return newest_per_product(usable, needed=needed)
 
 
+def products_with_comparable(history: DataFrame, needed=COMPARABLE_COLUMNS) -> DataFrame:
+    """One row per product: its newest comparable row if it has one, else its newest OK row.
+
+    ``_comparable`` is true exactly on the rows ``comparable_rows`` returns,
+    because comparable rows rank first and keep ``latest_order`` among
+    themselves.  One ranking, so one shuffle, gives both the products tracked
+    (every row) and the comparable rows (the flagged ones).
+    """
+    usable = F.coalesce((F.col("is_flavoured") == F.lit(False)) & F.col("unit_price").isNotNull(),
+                        F.lit(False))
+    rows = ok_rows(history).withColumn("_comparable", usable)
+    present = [c for c in tie_break_prefix(needed) if c in rows.columns]
+    w = Window.partitionBy("retailer", "product_id").orderBy(
+        F.col("_comparable").desc(), *latest_order(present))
+    return rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+
+
 def latest_comparable(history: DataFrame) -> DataFrame:
     return comparable_rows(history).select(*COMPARABLE_COLUMNS)
 
@@ -111,15 +128,18 @@ def _two_place_mean(col):
     return F.when(on_grid, mean_from_cents(F.sum(cents(col)), F.count(col))).otherwise(F.avg(col))
 
 
-def format_sums(comparable: DataFrame, keys: list[str]) -> DataFrame:
-    """Per format: cents sums and counts of full and zero unit prices, plus row count."""
+def format_sums(comparable: DataFrame, keys: list[str], *extra: Column) -> DataFrame:
+    """Per format: cents sums and counts of full and zero unit prices, plus row count.
+
+    ``extra`` aggregate columns are computed in the same pass.
+    """
     full = F.when(F.col("sugar_class") == "full", F.col("unit_price"))
     zero = F.when(F.col("sugar_class") == "zero", F.col("unit_price"))
     return comparable.groupBy(*keys).agg(
         F.sum(cents(full)).alias("_full_cents"), F.count(full).alias("_full_n"),
         F.sum(cents(zero)).alias("_zero_cents"), F.count(zero).alias("_zero_n"),
         _two_place_mean(full).alias("full_mean"), _two_place_mean(zero).alias("zero_mean"),
-        F.count(F.lit(1)).alias("_rows"))
+        F.count(F.lit(1)).alias("_rows"), *extra)
 
 
 def format_prices(comparable: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:

@@ -47,3 +47,12 @@ def test_extraction_ignores_page_order(spark):
     pages = TB.captured_pages(spark, folder)
     assert_same_rows(extract_cards(_shuffled(pages, 5, 9)).collect(),
                      extract_cards(pages).collect(), "extract")
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_one_ranking_gives_products_and_comparable_rows(spark, folder):
+    history = H.typed_history(TB.price_history(spark, tables_dir(folder)))
+    products = M.products_with_comparable(history)
+    assert products.count() == M.latest_prices(history).count()
+    flagged = products.filter(F.col("_comparable")).select(*M.COMPARABLE_COLUMNS)
+    assert_same_rows(flagged.collect(), M.latest_comparable(history).collect(), "comparable")
