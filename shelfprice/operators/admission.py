@@ -149,23 +149,26 @@ def sku_cap(eligible: DataFrame, cap: int | None = DEFAULT_CAP,
 def admission_funnel(cards: DataFrame, brands: DataFrame, cap: int | None = DEFAULT_CAP) -> DataFrame:
     """Per run: cards seen, branded, eligible, distinct eligible SKUs, admitted, lost to the cap.
 
-    The three card counts come from one aggregation over the flagged cards;
-    the distinct and admitted counts from the admission steps themselves, so
-    the funnel always agrees with what admission does.
+    The card counts and the distinct eligible SKUs come from one two-level
+    aggregation (per run and SKU with map-side combine, then per run); the
+    admitted count from the admission step itself, so the funnel always
+    agrees with what admission does.
     """
     flagged = with_brand_flag(cards, brands).withColumn(
         "_eligible", F.col("branded") & F.col("base_price").isNotNull())
-    counts = flagged.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("cards"),
-        F.count_if(F.col("branded")).alias("branded"),
-        F.count_if(F.col("_eligible")).alias("eligible"))
+    per_sku = flagged.groupBy("run_id", "sku").agg(
+        F.count(F.lit(1)).alias("_cards"),
+        F.count_if(F.col("branded")).alias("_branded"),
+        F.count_if(F.col("_eligible")).alias("_eligible"))
+    counts = per_sku.groupBy("run_id").agg(
+        F.sum("_cards").alias("cards"), F.sum("_branded").alias("branded"),
+        F.sum("_eligible").alias("eligible"),
+        F.count_if(F.col("_eligible") > 0).alias("distinct_eligible"))
     eligible = flagged.filter(F.col("_eligible")).drop("_eligible", "branded")
-    distinct = (eligible.select("run_id", "sku").distinct().groupBy("run_id")
-                .agg(F.count(F.lit(1)).alias("distinct_eligible")))
     admitted = (sku_cap(eligible, cap).groupBy("run_id")
                 .agg(F.count(F.lit(1)).alias("admitted")))
     zero = F.lit(0).cast("bigint")
-    return (counts.join(distinct, "run_id", "left").join(admitted, "run_id", "left")
+    return (counts.join(admitted, "run_id", "left")
             .select("run_id", F.col("cards").cast("bigint"), F.col("branded").cast("bigint"),
                     F.col("eligible").cast("bigint"),
                     F.coalesce(F.col("distinct_eligible"), zero).cast("bigint").alias("distinct_eligible"),

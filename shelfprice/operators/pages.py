@@ -101,10 +101,13 @@ def capture_gaps(pages: DataFrame, terms: DataFrame) -> DataFrame:
     the status of its latest attempt: ``HTTP_<code>``, ``PARSE_ERROR:<type>``
     or ``PARSE_ERROR:EmptyBody`` (NULL when not fetched).
 
-    Page stats are one aggregation per (retailer, day, term); the expected
-    terms come from the search-term catalogue, gathered into one array (its
-    size is checked) and expanded per retailer-day, so no large input meets
-    another in a product.
+    Page stats are one aggregation per (retailer, day, term) with map-side
+    combine; they are then gathered per retailer-day into a short array (one
+    entry per term fetched that day), which is also what defines the
+    retailer-days, so the pages are read once.  The expected terms come from
+    the search-term catalogue, gathered into one array (its size is checked),
+    and each retailer-day looks its terms up in its own array: no join and no
+    pairing of large inputs.
     """
     dated = pages.select(
         "retailer", "query_idx", "page_id", "scraped_at", "http_status", "error_type",
@@ -114,14 +117,19 @@ def capture_gaps(pages: DataFrame, terms: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("attempts"),
         F.count_if((F.col("http_status") == 200) & F.col("_body")).alias("_ok"),
         F.max(F.struct("scraped_at", "page_id", status.alias("status"))).alias("_last"))
-    days = dated.select("retailer", "date").distinct()
+    per_day = stats.groupBy("retailer", "date").agg(
+        F.collect_list(F.struct("query_idx", "attempts", "_ok", "_last")).alias("_seen"))
     term_list = bounded_rows(terms.select("query_idx", "query"), "search terms").agg(
-        F.collect_list(F.struct("query_idx", "query")).alias("_terms"))
-    expected = one_row_join(days, term_list).select(
-        "retailer", "date", F.explode("_terms").alias("_t")).select(
-        "retailer", "date", F.col("_t.query_idx").alias("query_idx"), F.col("_t.query").alias("query"))
-    joined = expected.join(stats, ["retailer", "date", "query_idx"], "left")
-    return joined.filter(F.coalesce(F.col("_ok"), F.lit(0)) == 0).select(
-        "retailer", "date", "query_idx", "query",
-        F.coalesce(F.col("attempts"), F.lit(0)).cast("bigint").alias("attempts"),
-        F.col("_last.status").alias("last_status"))
+        F.collect_set(F.struct("query_idx", "query")).alias("_terms"))
+
+    def with_stats(term):
+        seen = F.filter("_seen", lambda s: s["query_idx"] == term["query_idx"])
+        return F.struct(term["query_idx"].alias("query_idx"), term["query"].alias("query"),
+                        F.try_element_at(seen, F.lit(1)).alias("_s"))
+
+    expected = one_row_join(per_day, term_list).select(
+        "retailer", "date", F.explode(F.transform("_terms", with_stats)).alias("_e"))
+    return expected.filter(F.coalesce(F.col("_e._s._ok"), F.lit(0)) == 0).select(
+        "retailer", "date", F.col("_e.query_idx").alias("query_idx"), F.col("_e.query").alias("query"),
+        F.coalesce(F.col("_e._s.attempts"), F.lit(0)).cast("bigint").alias("attempts"),
+        F.col("_e._s._last.status").alias("last_status"))

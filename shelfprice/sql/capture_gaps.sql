@@ -16,5 +16,6 @@ WITH dated AS (
 )
 SELECT e.retailer, e.date, e.query_idx, e.query, COALESCE(s.attempts, 0) AS attempts, s.last_status
 FROM expected e LEFT JOIN stats s
-  ON e.retailer = s.retailer AND e.date = s.date AND e.query_idx = s.query_idx
+  ON e.retailer IS NOT DISTINCT FROM s.retailer AND e.date IS NOT DISTINCT FROM s.date
+ AND e.query_idx = s.query_idx
 WHERE COALESCE(s.ok, 0) = 0

@@ -175,3 +175,25 @@ def test_page_files_read_like_captured_pages(spark, tmp_path):
     by_id = {r["page_id"]: r["html"] for r in read.collect()}
     assert by_id == {row[0]: row[-1] for row in pages}
     assert_same_rows(extract_cards(read).collect(), jobs.extract_cards(spark, folder).collect(), "files")
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_admission_funnel_counts_match_direct_counts(spark, folder):
+    path = tables_dir(folder)
+    cards = jobs.clean_cards(spark, path)
+    flagged = A.with_brand_flag(cards, TB.brands(spark, path))
+    want = {}
+    for r in flagged.collect():
+        run = want.setdefault(r["run_id"], [0, 0, 0, set()])
+        run[0] += 1
+        if r["branded"]:
+            run[1] += 1
+            if r["base_price"] is not None:
+                run[2] += 1
+                run[3].add(r["sku"])
+    got = {r["run_id"]: r for r in jobs.admission_funnel(spark, path).collect()}
+    assert set(got) == set(want)
+    for run, (n, branded, eligible, skus) in want.items():
+        row = got[run]
+        assert (row["cards"], row["branded"], row["eligible"], row["distinct_eligible"]) == \
+            (n, branded, eligible, len(skus)), run

@@ -164,3 +164,21 @@ def test_capture_gaps_include_terms_never_fetched(spark):
     got = sorted(tuple(r) for r in capture_gaps(pages, terms).collect())
     assert got == [("shop", dt.date(2026, 6, 1), 1, "zero", 2, "HTTP_403"),
                    ("shop", dt.date(2026, 6, 1), 2, "diet", 0, None)]
+
+
+def test_capture_gaps_count_pages_without_retailer(spark):
+    import datetime as dt
+
+    from shelfprice.operators.pages import capture_gaps
+    from shelfprice.schema import CAPTURED_PAGES_SCHEMA
+
+    # Made-up pages: one failed page carries no retailer, one has no time.
+    t = dt.datetime(2026, 6, 1, 8, 0, 0)
+    pages = spark.createDataFrame([
+        (1, None, 7, 0, "cola", "/s?q=cola", t, 500, None, None),
+        (2, "shop", 7, 0, "cola", "/s?q=cola", None, 200, None, "<html></html>"),
+        (3, "shop", 7, 0, "cola", "/s?q=cola", None, 404, None, None),
+    ], CAPTURED_PAGES_SCHEMA)
+    terms = spark.createDataFrame([(0, "cola")], "query_idx int, query string")
+    got = sorted((tuple(r) for r in capture_gaps(pages, terms).collect()), key=str)
+    assert got == [(None, dt.date(2026, 6, 1), 0, "cola", 1, "HTTP_500")]
