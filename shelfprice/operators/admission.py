@@ -21,7 +21,7 @@ Spark form:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import bounded_broadcast, one_row_join
@@ -108,6 +108,32 @@ def _cap_step(cap: int):
     return step
 
 
+def _admissible(eligible: DataFrame, cap: int, payload: list[str]) -> DataFrame:
+    """The eligible cards that the capped loop could admit or that change its state."""
+    rest = ["card_pos"] + payload
+    no_sku = F.col("sku").isNull()
+    firsts = (eligible
+              .groupBy("run_id", "query_idx", "sku", F.when(no_sku, F.struct(*rest)).alias("_same"))
+              .agg(F.min(F.struct(*rest)).alias("_f"), F.count(F.lit(1)).alias("_n"))
+              .select("run_id", "query_idx", "sku", "_f", F.explode(F.array_repeat(
+                  F.lit(True), F.when(no_sku, F.col("_n")).otherwise(F.lit(1)).cast("int"))).alias("_one")))
+    per_run = Window.partitionBy("run_id")
+    pages = (firsts.groupBy("run_id", "query_idx").agg(F.count(F.lit(1)).alias("_cards"))
+             .withColumn("_n0", F.coalesce(F.sum(F.when(F.col("query_idx").isNull(), F.col("_cards")))
+                                           .over(per_run), F.lit(0)))
+             .withColumn("_p", F.dense_rank().over(per_run.orderBy(F.col("query_idx").asc_nulls_last())))
+             .select("run_id", "query_idx", "_n0", "_p"))
+    on = (F.col("f.run_id").eqNullSafe(F.col("g.run_id")) &
+          F.col("f.query_idx").eqNullSafe(F.col("g.query_idx")))
+    numbered = firsts.alias("f").join(pages.alias("g"), on).select("f.*", "g._n0", "g._p")
+    order = Window.partitionBy("run_id", "query_idx").orderBy(
+        F.col("_f.card_pos").asc_nulls_first(), F.col("sku").asc_nulls_first(), F.col("_f").asc_nulls_first())
+    limit = F.lit(cap + 1) * F.col("_p") + F.col("_n0")
+    kept = (numbered.withColumn("_k", F.row_number().over(order))
+            .filter(F.col("query_idx").isNull() | (F.col("_k") <= limit)))
+    return kept.select("run_id", "query_idx", "sku", *[F.col(f"_f.{c}").alias(c) for c in rest])
+
+
 def sku_cap(eligible: DataFrame, cap: int | None = DEFAULT_CAP,
             payload: list[str] | None = None) -> DataFrame:
     """Cards admitted by the sequential loop with at most ``cap`` new SKUs per page.
@@ -117,18 +143,30 @@ def sku_cap(eligible: DataFrame, cap: int | None = DEFAULT_CAP,
     admitted card.
 
     With a cap, each page depends on what earlier pages of its run consumed,
-    so the loop is replayed per run: the run's eligible cards are gathered
-    into one array sorted by (query_idx, card_pos) and folded with
-    ``aggregate``.  A run is one sweep of the search terms, so its array is
-    bounded by terms times cards per page however large the input grows, and
-    a SKU that fills a third of all rows is still one entry per card of a
-    run.  That is a single shuffle on run_id.
+    so the loop is replayed per run: the run's cards are gathered into one
+    array sorted by (query_idx, card_pos) and folded with ``aggregate``.
+    Before that, every card that can never be admitted is dropped, which
+    bounds the array by the cap and the number of pages, not by the data:
+
+    - only a SKU's first card on a page can be admitted there (a later one is
+      either seen already or past the page's stop), so cards are first cut to
+      one per (run, page, SKU) with map-side combine; cards without a SKU are
+      each new and keep their multiplicity;
+    - page ``p`` of a run stops at its ``cap + 1``-th new SKU, and before that
+      it can only skip SKUs marked on earlier pages (at most ``cap + 1`` per
+      page, plus the cards without a page number, which come first and each
+      act as a page of their own), so only its first
+      ``(cap + 1) * p + n0`` distinct SKUs matter.
+
+    Page numbers come from a small table of (run, page), so a run or page
+    that holds a third of all rows is cut in parallel before its array is
+    built.
     """
     payload = [c for c in (payload or []) if c not in ("run_id", "sku", "query_idx", "card_pos")]
     if cap is None:
         return first_seen_sku(eligible, payload)
     fields = ["query_idx", "card_pos", "sku"] + payload
-    runs = eligible.groupBy("run_id").agg(
+    runs = _admissible(eligible, cap, payload).groupBy("run_id").agg(
         F.sort_array(F.collect_list(F.struct(*fields))).alias("_cards"))
     slim = F.transform(F.col("_cards"), lambda c, i: F.struct(
         c["query_idx"].alias("query_idx"), c["sku"].alias("sku"), i.alias("idx")))

@@ -197,3 +197,48 @@ def test_admission_funnel_counts_match_direct_counts(spark, folder):
         row = got[run]
         assert (row["cards"], row["branded"], row["eligible"], row["distinct_eligible"]) == \
             (n, branded, eligible, len(skus)), run
+
+
+def _capped_loop(cards, cap):
+    """The capped admission loop over eligible (run, page, position, sku) cards, in plain Python."""
+    by_run = {}
+    for card in cards:
+        by_run.setdefault(card[0], []).append(card)
+    admitted = []
+    for run, rows in by_run.items():
+        rows.sort(key=lambda c: (c[1] is not None, c[1] or 0, c[2] is not None, c[2] or 0,
+                                 c[3] is not None, c[3] or ""))
+        seen, page, kept, stop, started = set(), None, 0, False, False
+        for _, q, pos, sku in rows:
+            if not started or page is None or page != q:
+                kept, stop = 0, False
+            started, page = True, q
+            if stop or (sku is not None and sku in seen):
+                continue
+            kept += 1
+            seen.add(sku)
+            if kept > cap:
+                stop = True
+                continue
+            admitted.append((run, sku, q, pos))
+    return admitted
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+@pytest.mark.parametrize("cap", [0, 1, 3])
+def test_sku_cap_matches_loop_on_crowded_pages(spark, seed, cap):
+    import random
+
+    # Made-up cards: crowded pages, SKUs repeated within and across pages,
+    # cards without a SKU or page number, and exact duplicate cards.
+    rnd = random.Random(seed)
+    cards = []
+    for run in (1, 2, 3):
+        for _ in range(rnd.randint(20, 120)):
+            cards.append((run, rnd.choice([None, 0, 1, 2, 3, 4]),
+                          rnd.choice([None] + list(range(40))),
+                          rnd.choice([None, None] + [f"s{i}" for i in range(25)])))
+    cards += cards[:15]
+    eligible = spark.createDataFrame(cards, "run_id bigint, query_idx int, card_pos int, sku string")
+    got = A.sku_cap(eligible, cap).select("run_id", "sku", "query_idx", "card_pos").collect()
+    assert_same_rows(got, _capped_loop(cards, cap), f"cap {cap} seed {seed}")
