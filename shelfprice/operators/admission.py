@@ -112,9 +112,16 @@ def _admissible(eligible: DataFrame, cap: int, payload: list[str]) -> DataFrame:
     """The eligible cards that the capped loop could admit or that change its state."""
     rest = ["card_pos"] + payload
     no_sku = F.col("sku").isNull()
+    if payload:
+        first = F.min(F.struct(*rest))
+    else:
+        # Without payload a plain minimum keeps the hash aggregate; a NULL
+        # position sorts first in the fold, so it wins over any number.
+        first = F.struct(F.when(F.count("card_pos") < F.count(F.lit(1)), F.lit(None).cast("int"))
+                         .otherwise(F.min("card_pos")).alias("card_pos"))
     firsts = (eligible
               .groupBy("run_id", "query_idx", "sku", F.when(no_sku, F.struct(*rest)).alias("_same"))
-              .agg(F.min(F.struct(*rest)).alias("_f"), F.count(F.lit(1)).alias("_n"))
+              .agg(first.alias("_f"), F.count(F.lit(1)).alias("_n"))
               .select("run_id", "query_idx", "sku", "_f", F.explode(F.array_repeat(
                   F.lit(True), F.when(no_sku, F.col("_n")).otherwise(F.lit(1)).cast("int"))).alias("_one")))
     per_run = Window.partitionBy("run_id")
