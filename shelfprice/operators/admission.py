@@ -165,9 +165,10 @@ def sku_cap(eligible: DataFrame, cap: int | None = DEFAULT_CAP,
       act as a page of their own), so only its first
       ``(cap + 1) * p + n0`` distinct SKUs matter.
 
-    Page numbers come from a small table of (run, page), so a run or page
-    that holds a third of all rows is cut in parallel before its array is
-    built.
+    Page numbers come from a small table of (run, page), so a run that holds
+    a third of all rows is split by page for the cut; a page's repeats are
+    combined map-side before its shuffle, and its cut is a streaming
+    row-number over its distinct SKUs, so nothing unbounded is gathered.
     """
     payload = [c for c in (payload or []) if c not in ("run_id", "sku", "query_idx", "card_pos")]
     if cap is None:
