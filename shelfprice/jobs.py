@@ -376,6 +376,11 @@ def price_index(spark, tables_dir):
     return AN.price_index(_history(spark, tables_dir))
 
 
+def retailer_price_gap(spark, tables_dir):
+    """Each retailer's mean price per litre against the cheapest retailer's, per day and format."""
+    return AN.retailer_price_gap(_history(spark, tables_dir))
+
+
 def unit_price_quantiles(spark, tables_dir):
     """Approximate median and 90th percentile price per litre per format and class."""
     return AN.unit_price_quantiles(_history(spark, tables_dir))

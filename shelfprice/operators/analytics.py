@@ -221,3 +221,42 @@ def price_index(history: DataFrame) -> DataFrame:
     running = day_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     growth = F.sum(F.log(F.coalesce(F.col("link"), F.lit(1.0)))).over(running)
     return linked.withColumn("price_index", F.exp(growth) * 100)
+
+
+def retailer_price_gap(history: DataFrame) -> DataFrame:
+    """Each retailer's mean price per litre against the cheapest retailer's, per day and format.
+
+    A product's price on a day is the unit price of its newest comparable row
+    that day (OK, unflavoured, priced per litre; filtered before ranking, as
+    in ``latest_comparable``).  Per (day, pack, container, pack_count,
+    sugar_class, retailer): the products priced and their mean, to the cent.
+    ``cheapest_per_litre`` is the lowest retailer mean of that day, format and
+    class; ``gap_per_litre`` is the retailer's mean minus it, to the cent, and
+    ``gap_pct`` 100 times the gap over the cheapest mean, to one place (NULL
+    when that mean is 0).  All figures are exact ratios of whole-cent sums,
+    rounded half away from zero.
+
+    The ranking keeps one row per product and day before the shuffle, the
+    means are a grouped aggregate with map-side combine, and only the small
+    table of retailer means goes through the per-(day, format, class) window.
+    """
+    usable = core_products(history).filter(F.col("spread_ready")).withColumn(
+        "date", utc_date(F.col("scraped_at")))
+    closes = newest_per_product(usable, keys=("retailer", "product_id", "date"),
+                                needed=["sugar_class"] + FORMAT_KEYS)
+    keys = ["date"] + FORMAT_KEYS + ["sugar_class"]
+    means = (closes.filter(F.col("date").isNotNull())
+             .groupBy(*keys, "retailer").agg(
+                 F.sum(cents(F.col("unit_price"))).alias("_s"), F.count(F.lit(1)).alias("_n")))
+    group = Window.partitionBy(*keys)
+    cheapest = F.min_by(F.struct("_s", "_n"), F.col("_s") / F.col("_n")).over(group)
+    with_min = means.withColumn("_m", cheapest)
+    s_m, n_m = F.col("_m._s"), F.col("_m._n")
+    diff = F.col("_s") * n_m - s_m * F.col("_n")
+    return with_min.select(
+        *keys, "retailer", F.col("_n").alias("products"),
+        (round_ratio_half_away(F.col("_s"), F.col("_n")).cast("double") / 100).alias("mean_per_litre"),
+        (round_ratio_half_away(s_m, n_m).cast("double") / 100).alias("cheapest_per_litre"),
+        (round_ratio_half_away(diff, F.col("_n") * n_m).cast("double") / 100).alias("gap_per_litre"),
+        F.when(s_m != 0, round_ratio_half_away(diff * 1000, F.col("_n") * s_m).cast("double") / 10)
+        .alias("gap_pct"))

@@ -1,4 +1,5 @@
-"""The chained price index against a brute-force recomputation in plain Python."""
+"""Price comparisons over time and across retailers: the chained index against a
+brute-force recomputation, and worked values for the retailer price gap."""
 
 from __future__ import annotations
 
@@ -101,3 +102,26 @@ def test_price_index_worked_values(spark):
     assert got[("b", d(2026, 6, 3))]["link"] is None
     assert got[("b", d(2026, 6, 3))]["price_index"] == 100.0
     assert math.isclose(got[("b", d(2026, 6, 4))]["price_index"], 110.0)
+
+
+def test_retailer_price_gap_worked_values(spark):
+    from shelfprice.operators.analytics import retailer_price_gap
+
+    ddl = ("scraped_at string, retailer string, product_id string, unit_price double, "
+           "status string, is_flavoured boolean, sugar_class string, pack string, "
+           "container string, pack_count int, run_id bigint")
+    # Made-up observations: shop a prices 1.00 and 1.50 per litre (mean 1.25),
+    # shop b 1.00, earlier at 0.50 the same day; a flavoured row is left out.
+    rows = [
+        ("2026-06-01T08:00:00Z", "a", "p1", 1.00, "OK", False, "full", "2 L", "PET", 1, 1),
+        ("2026-06-01T08:00:00Z", "a", "p2", 1.50, "OK", False, "full", "2 L", "PET", 1, 1),
+        ("2026-06-01T07:00:00Z", "b", "q1", 0.50, "OK", False, "full", "2 L", "PET", 1, 2),
+        ("2026-06-01T09:00:00Z", "b", "q1", 1.00, "OK", False, "full", "2 L", "PET", 1, 3),
+        ("2026-06-01T09:00:00Z", "b", "q2", 0.10, "OK", True, "full", "2 L", "PET", 1, 3),
+    ]
+    history = typed_history(spark.createDataFrame(rows, ddl))
+    got = {r["retailer"]: r for r in retailer_price_gap(history).collect()}
+    assert set(got) == {"a", "b"}
+    assert (got["a"]["products"], got["a"]["mean_per_litre"], got["a"]["cheapest_per_litre"],
+            got["a"]["gap_per_litre"], got["a"]["gap_pct"]) == (2, 1.25, 1.0, 0.25, 25.0)
+    assert (got["b"]["products"], got["b"]["gap_per_litre"], got["b"]["gap_pct"]) == (1, 0.0, 0.0)
