@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfprice.operators import admission as A
+from shelfprice.operators import analytics as AN
 from shelfprice.operators import cards as C
 from shelfprice.operators import marts as M
 from shelfprice.operators.pages import extract_cards
@@ -56,3 +57,13 @@ def test_one_ranking_gives_products_and_comparable_rows(spark, folder):
     assert products.count() == M.latest_prices(history).count()
     flagged = products.filter(F.col("_comparable")).select(*M.COMPARABLE_COLUMNS)
     assert_same_rows(flagged.collect(), M.latest_comparable(history).collect(), "comparable")
+
+
+@pytest.mark.parametrize("parts,seed", [(1, 6), (11, 7)])
+def test_daily_analyses_ignore_partitioning(spark, parts, seed):
+    stored = TB.price_history(spark, tables_dir("odd"))
+    base = H.typed_history(stored)
+    moved = H.typed_history(_shuffled(stored, parts, seed))
+    for build in (AN.price_index, AN.retailer_price_gap, AN.price_change_events,
+                  AN.cross_retailer_comparison):
+        assert_same_rows(build(moved).collect(), build(base).collect(), build.__name__)
