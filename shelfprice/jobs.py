@@ -245,8 +245,10 @@ def run_records(spark, tables_dir):
 
 def run_summary(spark, tables_dir):
     """Per run: OK rows, all rows, and whether the run can be published."""
-    pages = TB.captured_pages(spark, tables_dir).select("retailer", "run_id")
-    return RU.run_summary(_run_records(spark, tables_dir), pages)
+    parsed = _parsed(spark, tables_dir)
+    records = RU.run_records(parsed, TB.brands(spark, tables_dir), TB.retailers(spark, tables_dir), CAP)
+    # The run list comes from the cached parse, which holds one row per page.
+    return RU.run_summary(records, parsed.pages.select("retailer", "run_id"))
 
 
 def run_listing(spark, tables_dir):
