@@ -46,7 +46,7 @@ DRAWN = 6
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words of all texts, lower-cased, and where each text's words start (with an end)."""
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("").cast(pa.large_string())))
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
     words, offsets = lists.flatten(), lists.offsets.to_numpy().astype(np.int64)
     offsets = offsets - offsets[0]
     full = pc.not_equal(words, "").to_numpy(zero_copy_only=False)

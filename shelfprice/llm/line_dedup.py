@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from .common import attach_groups, pin
 from .components import connected_components
 
-# Lines whose text may be fetched with a broadcast list of hashes (16 MB); more are joined by a shuffle.
-BROADCAST_LINES = 1_000_000
+# Hashes that may be broadcast (16 MB); more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
 def _segment(length: Column, number: int, parts: int) -> tuple[Column, Column]:
@@ -34,17 +34,20 @@ def _segment(length: Column, number: int, parts: int) -> tuple[Column, Column]:
     return start.cast("int"), (size + F.when(longer >= parts - number, 1).otherwise(0)).cast("int")
 
 
-def segment_keys(line: Column, max_edits: int) -> Column:
-    """The keys under which a line is indexed."""
-    length, parts = F.length(line), max_edits + 1
-    keys = []
+def segment_keys(code: Column, length: Column, max_edits: int) -> Column:
+    """The keys under which a line is indexed; ``code`` holds its characters in four bytes each."""
+    parts, keys = max_edits + 1, []
     for number in range(parts):
         start, size = _segment(length, number, parts)
-        keys.append(F.xxhash64(length, F.lit(number), F.substring(line, start, size)))
+        keys.append(_key(code, length, number, start, size))
     return F.array(*keys)
 
 
-def probe_keys(line: Column, max_edits: int, min_chars: int) -> Column:
+def _key(code: Column, length: Column, number: int, start: Column, size: Column) -> Column:
+    return F.xxhash64(length, F.lit(number), F.substring(code, start * 4 - 3, size * 4))
+
+
+def probe_keys(code: Column, full_length: Column, max_edits: int, min_chars: int) -> Column:
     """The keys of every equally long or shorter line that can be within ``max_edits``.
 
     With ``number`` segments before it and the rest behind, an unchanged segment is moved by no more
@@ -52,13 +55,12 @@ def probe_keys(line: Column, max_edits: int, min_chars: int) -> Column:
     """
     parts, keys = max_edits + 1, []
     for shorter in range(max_edits + 1):
-        length = F.length(line) - shorter
+        length = full_length - shorter
         for number in range(parts):
             start, size = _segment(length, number, parts)
             behind = parts - 1 - number
             for move in range(max(-number, shorter - behind), min(number, shorter + behind) + 1):
-                keys.append(F.when(length >= min_chars, F.xxhash64(
-                    length, F.lit(number), F.substring(line, start + move, size))))
+                keys.append(F.when(length >= min_chars, _key(code, length, number, start + move, size)))
     return F.array_compact(F.array(*keys))
 
 
@@ -107,22 +109,44 @@ def within_edits(x: str, y: str, max_edits: int) -> Column:
         "e", _common_start("p.x", "p.y"), f"named_struct({letters})"), close)))
 
 
+def _keyed(lines: DataFrame, max_edits: int, min_chars: int, *carried: str) -> tuple[DataFrame, DataFrame]:
+    """Probes and index: one row per key of each line, with its hash and the ``carried`` columns."""
+    coded = (lines.withColumn("code", F.encode("line", "UTF-32"))
+             .withColumn("size", (F.octet_length("code") / 4).cast("int")).where(F.col("size") >= min_chars))
+    probes = coded.select("h", "size", *carried, F.explode(
+        probe_keys(F.col("code"), F.col("size"), max_edits, min_chars)).alias("key"))
+    index = coded.select("h", "size", *carried, F.explode(
+        segment_keys(F.col("code"), F.col("size"), max_edits)).alias("key"))
+    return probes, index.toDF(*[f"{c}_b" for c in index.columns])
+
+
+def _small(rows: DataFrame) -> DataFrame:
+    """``rows``, to be broadcast if there are few enough."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def linked_lines(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of hashes of different lines within ``max_edits``; ``lines`` has ``line``, distinct."""
-    long = lines.where(F.length("line") >= min_chars).withColumn("h", F.xxhash64("line"))
-    index = long.select(F.col("h").alias("b"), F.length("line").alias("size_b"),
-                        F.explode(segment_keys(F.col("line"), max_edits)).alias("key"))
-    probes = long.select(F.col("h").alias("a"), F.length("line").alias("size_a"),
-                         F.explode(probe_keys(F.col("line"), max_edits, min_chars)).alias("key"))
-    met = pin(probes.join(index.hint("shuffle_hash"), "key")
-              .where("size_a > size_b or (size_a = size_b and a < b)").select("a", "b").distinct(), "line-pairs")
-    wanted = met.select(F.col("a").alias("h")).union(met.select("b")).distinct()
-    if met.count() <= BROADCAST_LINES // 2:
-        wanted = F.broadcast(wanted)
-    texts = pin(long.join(wanted, "h", "left_semi").select("h", "line"), "paired-lines")
-    pairs = (met.join(texts.select(F.col("h").alias("a"), F.col("line").alias("x")), "a")
-             .join(texts.select(F.col("h").alias("b"), F.col("line").alias("y")), "b"))
-    return pairs.where(within_edits("x", "y", max_edits)).select("a", "b")
+    """Pairs ``a``, ``b`` of hashes of different lines within ``max_edits``; ``lines`` has ``line``.
+
+    Most lines share no segment with another.  Those that do are found first, by
+    hashes alone: the probing lines by one shuffle, then the lines they meet by
+    their keys.  Only these texts are joined, with the edit distance as a
+    condition of the join, so that nothing but links comes out.
+    """
+    lines = lines.withColumn("h", F.xxhash64("line"))
+    probes, index = _keyed(lines.distinct(), max_edits, min_chars)
+    meets = (probes["key"] == index["key_b"]) & (probes["h"] != index["h_b"])
+    probing = pin(probes.select("h", "key").join(index.select("h_b", "key_b").hint("shuffle_hash"), meets, "left_semi")
+                  .distinct(), "keys-of-probing-lines")
+    keys = _small(probing.select(F.col("key").alias("key_b")).distinct())
+    met = _keyed(lines, max_edits, min_chars, "line")[1].join(keys, "key_b", "left_semi")
+    texts = pin(lines.join(_small(probing.select("h").distinct()), "h", "left_semi").select("h", "line")
+                .union(met.select("h_b", "line_b")).distinct(), "lines-sharing-segments")
+    probes, index = _keyed(texts, max_edits, min_chars, "line")
+    linked = ((probes["key"] == index["key_b"]) & within_edits("line", "line_b", max_edits)
+              & F.expr("size > size_b or (size = size_b and h < h_b)"))
+    return (probes.join(index.hint("shuffle_hash"), linked)
+            .select(F.col("h").alias("a"), F.col("h_b").alias("b")).distinct())
 
 
 def near_duplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20,
@@ -135,7 +159,7 @@ def near_duplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 2
         F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1)).alias("line_no", "line"))
     places = pin(lines.select("id", "line_no", F.xxhash64("line").alias("h"))
                  .withColumn("row", F.monotonically_increasing_id()), "lines")
-    links = pin(linked_lines(lines.select("line").distinct(), max_edits, min_chars), "line-links")
+    links = pin(linked_lines(lines.select("line"), max_edits, min_chars), "line-links")
     degree = links.select(F.explode(F.array("a", "b")).alias("h")).groupBy("h").agg(F.count(F.lit(1)).alias("links"))
     classes = connected_components(links).withColumnRenamed("node", "h").join(degree, "h")
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "line_no", "row"))

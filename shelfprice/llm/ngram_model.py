@@ -43,15 +43,15 @@ from pyspark.sql import functions as F
 
 from ..session import work_dir
 from . import elias_fano
-from .common import pin, text_slices
+from .common import text_slices
 from .decontaminate import split_words
 
 ORDER = 3
 MIN_COUNT = 2
 DISCOUNT = 0.75
-# Training tokens for which a level gets one more shard.
-SHARD_TOKENS = 10_000_000
-SLICE_BYTES = 8_000_000
+# Bytes of training text for which a level gets one more shard, which one task builds in memory.
+SHARD_BYTES = 25_000_000
+SLICE_BYTES = 6_000_000
 _STEP = 0.03  # of log10, between neighbouring codes
 _TOTAL = 0xFFFFFFFF  # stands for all children of a parent
 
@@ -62,7 +62,8 @@ def _quantise(p: np.ndarray) -> np.ndarray:
 
 
 _ARRAYS = ["hash", "child", "p", "rest", "low", "high", "before"]
-_SHARD = "shard int, nodes long, " + ", ".join(f"{name} binary" for name in _ARRAYS)
+_COUNTS = "shard int, key long, n long"
+_SHARD = "shard int, nodes long, total long, " + ", ".join(f"{name} binary" for name in _ARRAYS)
 _VALUES = 10.0 ** (-_STEP * np.arange(256))
 
 
@@ -193,14 +194,33 @@ def _frequent(nodes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.where(counts >= MIN_COUNT, nodes, -1)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in text_slices(batches, 0, SLICE_BYTES):
-        hashes, numbers, _ = _tokens(part.column(0))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(hashes.view(np.int64)), pa.array(np.bincount(numbers, minlength=len(hashes)))], ["key", "n"])
+def _counted(shards: np.ndarray, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(shards.astype(np.int32)), pa.array(keys.view(np.int64)), pa.array(n)],
+                                      ["shard", "key", "n"])
 
 
-def _count_children(model: NgramModel):
+def _summed(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys in ascending order and the sum of their counts."""
+    keys = table["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], np.add.reduceat(table["n"].to_numpy()[order], first)
+
+
+def _count_words(shards: int):
+    """Count tokens by hash, slice by slice; the shards' builders add up the slices."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, 0, SLICE_BYTES):
+            hashes, numbers, _ = _tokens(part.column(0))
+            n = np.bincount(numbers, minlength=len(hashes))
+            yield _counted(_shard_of(hashes, shards), hashes, n)
+
+    return run
+
+
+def _count_children(model: NgramModel, width: int):
     """Count the children of the next level, and of each parent all that follows it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,81 +234,71 @@ def _count_children(model: NgramModel):
                     totals = np.add.reduceat(n, first) if len(n) else n
                     named = (pairs & np.uint64(_TOTAL)) != _TOTAL
                     keys = np.concatenate([pairs[named], parents << np.uint64(32) | np.uint64(_TOTAL)])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys.view(np.int64)), pa.array(np.concatenate([n[named], totals]))], ["key", "n"])
+                    yield _counted((keys >> np.uint64(32)) // np.uint64(width), keys, np.concatenate([n[named], totals]))
 
     return run
 
 
-def _packed(table: pa.Table, nodes: int, arrays: dict[str, np.ndarray]) -> pa.Table:
-    row = {"shard": [table["shard"][0].as_py()], "nodes": [nodes]}
+def _packed(table: pa.Table, nodes: int, total: int, arrays: dict[str, np.ndarray]) -> pa.Table:
+    row = {"shard": [table["shard"][0].as_py()], "nodes": [nodes], "total": [total]}
     for name in _ARRAYS:
         held = io.BytesIO()
         if name in arrays:
             np.save(held, arrays[name])
         row[name] = [held.getvalue()]
-    return pa.table(row, pa.schema([("shard", pa.int32()), ("nodes", pa.int64()),
+    return pa.table(row, pa.schema([("shard", pa.int32()), ("nodes", pa.int64()), ("total", pa.int64()),
                                     *((name, pa.binary()) for name in _ARRAYS)]))
 
 
 def _word_shard(table: pa.Table) -> pa.Table:
-    hashes = table["key"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    counts = np.concatenate([[0], np.cumsum(table["n"].to_numpy()[order])])
-    return _packed(table, len(order), {"hash": hashes[order], **elias_fano.encode(counts)})
+    hashes, n = _summed(table)
+    counts = np.concatenate([[0], np.cumsum(n)])
+    return _packed(table, len(hashes), int(counts[-1]), {"hash": hashes, **elias_fano.encode(counts)})
 
 
 def _child_shard(width: int):
     def run(table: pa.Table) -> pa.Table:
-        keys = table["key"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        keys, n = keys[order], table["n"].to_numpy()[order]
+        keys, n = _summed(table)
         parent = (keys >> np.uint64(32)).astype(np.int64) % width
         child = (keys & np.uint64(_TOTAL)).astype(np.uint32)
         whole = child == _TOTAL
         totals = np.ones(width)
         totals[parent[whole]] = n[whole]
-        parent, child, n = parent[~whole], child[~whole], n[~whole]
+        kept = ~whole & (n >= MIN_COUNT)
+        parent, child, n = parent[kept], child[kept], n[kept]
         p = (n - DISCOUNT) / totals[parent]
         rest = 1 - np.bincount(parent, weights=p, minlength=width)
         starts = np.concatenate([[0], np.cumsum(np.bincount(parent, minlength=width))])
-        return _packed(table, len(child), {"child": child, "p": _quantise(p), "rest": _quantise(rest),
+        return _packed(table, len(child), int(n.sum()), {"child": child, "p": _quantise(p), "rest": _quantise(rest),
                                            **elias_fano.encode(starts)})
 
     return run
 
 
-def _stored(counts: DataFrame, shards: int, build, width: int = 0) -> Level:
-    """Build a level's shards, one file each, and let executors fetch them."""
+def _stored(counts: DataFrame, shards: int, build, width: int = 0) -> tuple[Level, int]:
+    """Build a level's shards, one file each, and let executors fetch them; also the sum of its counts."""
     spark = counts.sparkSession
     path = work_dir(spark, "ngram-level")
     counts.groupBy("shard").applyInArrow(build, _SHARD).write.option("maxRecordsPerFile", 1).parquet(path)
-    files, sizes = [None] * shards, [0] * shards
-    for row in spark.read.schema(_SHARD).parquet(path).select("shard", "nodes", F.input_file_name().alias("file")).collect():
+    files, sizes, total = [None] * shards, [0] * shards, 0
+    for row in (spark.read.schema(_SHARD).parquet(path)
+                .select("shard", "nodes", "total", F.input_file_name().alias("file")).collect()):
         spark.sparkContext.addFile(row["file"])
         files[row["shard"]], sizes[row["shard"]] = os.path.basename(row["file"]), row["nodes"]
-    return Level(files, [sum(sizes[:k]) for k in range(shards)], sum(sizes), width)
+        total += row["total"]
+    return Level(files, [sum(sizes[:k]) for k in range(shards)], sum(sizes), width), total
 
 
 def train(docs: DataFrame, text_col: str = "text") -> NgramModel:
     """Learn a model from all texts of ``docs``."""
     texts = docs.select(F.col(text_col).alias("text"))
-    words = pin(texts.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")),
-                "word-counts")
-    tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    model = NgramModel([], tokens, kinds)
-    if not tokens:
-        return model
-    shards = tokens // SHARD_TOKENS + 1
-    model.levels.append(_stored(words.withColumn(
-        "shard", F.expr(f"cast(((key >>> 32) * {shards}L) >>> 32 as int)")), shards, _word_shard))
+    shards = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES + 1
+    words, tokens = _stored(texts.mapInArrow(_count_words(shards), _COUNTS), shards, _word_shard)
+    model = NgramModel([words], tokens, words.nodes)
     for _ in range(2, ORDER + 1):
         width = model.levels[-1].nodes // shards + 1
-        counts = (texts.mapInArrow(_count_children(model), "key long, n long")
-                  .groupBy("key").agg(F.sum("n").alias("n"))
-                  .where((F.col("n") >= MIN_COUNT) | (F.col("key").bitwiseAND(F.lit(_TOTAL)) == _TOTAL))
-                  .withColumn("shard", F.expr(f"cast((key >>> 32) div {width} as int)")))
-        model.levels.append(_stored(counts, shards, _child_shard(width), width))
+        counts = texts.mapInArrow(_count_children(model, width), _COUNTS)
+        model.levels.append(_stored(counts, shards, _child_shard(width), width)[0])
     return model
 
 
@@ -303,14 +313,11 @@ def score(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", text_col:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, 1, SLICE_BYTES):
             hashes, numbers, starts = _tokens(part.column(1))
-            nodes, counts = np.full(len(hashes), -1), np.zeros(len(hashes), np.int64)
-            if model.levels:
-                nodes, counts = _find_words(model.levels[0], hashes)
+            nodes, counts = _find_words(model.levels[0], hashes)
             single = ((counts + 1) / (model.tokens + model.kinds + 1))[numbers]
             p = single.copy()
-            if len(model.levels) > 1:
-                for at, _, inverse, found in _climb(model, _frequent(nodes, counts)[numbers], starts):
-                    p[at] = found[2][inverse] + found[3][inverse] * p[at]
+            for at, _, inverse, found in _climb(model, _frequent(nodes, counts)[numbers], starts):
+                p[at] = found[2][inverse] + found[3][inverse] * p[at]
             sizes = np.diff(np.append(starts, len(numbers)))
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(sizes), pa.array(np.add.reduceat((counts > 0)[numbers].astype(np.int64), starts)),
