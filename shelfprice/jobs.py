@@ -219,7 +219,9 @@ def extract_cards(spark, tables_dir):
 
 def page_failures(spark, tables_dir):
     """One failure observation per page that could not be fetched or read."""
-    pages = P.with_body_hash(TB.captured_pages(spark, tables_dir)).drop("html")
+    pages = TB.captured_pages(spark, tables_dir)
+    failed = O.failure_status(F.col("http_status"), F.col("error_type"), F.col("html").isNotNull())
+    pages = P.with_body_hash(pages.filter(failed.isNotNull())).drop("html")
     kept = P.first_delivery(pages.withColumn("has_body", F.col("body_hash").isNotNull()))
     return O.page_failures(kept, TB.retailers(spark, tables_dir)).select(*O.FAILURE_COLUMNS)
 
@@ -447,7 +449,7 @@ def price_ladder(spark, tables_dir):
 def price_extents(spark, tables_dir):
     """Chart bounds from the trend and the price ladder."""
     history = _history(spark, tables_dir)
-    return R.price_extents(M.price_trend(history), R.price_ladder(M.latest_prices(history)))
+    return R.price_extents(M.price_trend(history), R.ladder_rows(M.latest_prices(history)))
 
 
 def trend_series(spark, tables_dir):

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import bounded_broadcast, one_row_join
+from .common import one_row_join
 
 DEFAULT_CAP = 60
 
@@ -57,7 +57,7 @@ def with_brand_flag(cards: DataFrame, brands: DataFrame, brand_col: str = "brand
     marks = _brand_keys(brands).withColumn("_listed", F.lit(True))
     size = brands.agg(F.count(F.lit(1)).alias("_n_brands"))
     joined = (cards.withColumn("_brand_key", _card_brand_key(brand_col))
-              .join(bounded_broadcast(marks), "_brand_key", "left"))
+              .join(marks, "_brand_key", "left"))
     return (one_row_join(joined, size)
             .withColumn(flag, F.coalesce(F.col("_listed"), F.lit(False)) | (F.col("_n_brands") == 0))
             .drop("_brand_key", "_listed", "_n_brands"))

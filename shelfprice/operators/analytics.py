@@ -16,7 +16,7 @@ from ..functions.timefn import month_start, utc_date
 from .marts import COMPARABLE_COLUMNS, FORMAT_KEYS, comparable_rows, newest_per_product, core_products, format_sums, ok_rows
 
 # A multi-buy deal: "N for €X.XX", case ignored; the leftmost one counts.
-DEAL_PATTERN = r"(?iU)(?<![0-9])([0-9]+)\s+for\s+€([0-9]+\.[0-9]{2})"
+DEAL_PATTERN = r"(?iU)(?<![0-9])([0-9]*[1-9][0-9]*)\s+for\s+€([0-9]+\.[0-9]{2})"
 # Relative standard deviation of the distinct-count sketch (1%).
 REACH_RSD = 0.01
 # Quantile sketch accuracy: rank error at most n / accuracy.
@@ -28,13 +28,18 @@ def has_promo(col):
 
 
 def promotion_frequency(history: DataFrame) -> DataFrame:
-    """Share of observed days with promotion text, per product and retailer."""
+    """Share of observed days with promotion text, per product and retailer.
+
+    Rows without a readable time belong to no day; a product with no other
+    rows has 0 days and no share.
+    """
     days = (ok_rows(history).withColumn("_date", utc_date(F.col("scraped_at")))
             .groupBy("retailer", "product_id", "_date")
             .agg(F.max(has_promo(F.col("clubcard_price_text")).cast("int")).alias("_promo")))
     return (days.groupBy("retailer", "product_id")
-            .agg(F.count(F.lit(1)).alias("days_seen"), F.sum("_promo").cast("bigint").alias("promo_days"))
-            .withColumn("share", F.col("promo_days") / F.col("days_seen")))
+            .agg(F.count("_date").alias("days_seen"),
+                 F.count_if(F.col("_date").isNotNull() & (F.col("_promo") == 1)).alias("promo_days"))
+            .withColumn("share", F.try_divide("promo_days", "days_seen")))
 
 
 def promotion_depth(latest: DataFrame) -> DataFrame:
@@ -224,14 +229,14 @@ def price_index(history: DataFrame) -> DataFrame:
 
 
 def retailer_price_gap(history: DataFrame) -> DataFrame:
-    """Each retailer's mean price per litre against the cheapest retailer's, per day and format.
+    """Each retailer's mean price per litre against the cheapest retailer's, per day, format and currency.
 
     A product's price on a day is the unit price of its newest comparable row
     that day (OK, unflavoured, priced per litre; filtered before ranking, as
     in ``latest_comparable``).  Per (day, pack, container, pack_count,
-    sugar_class, retailer): the products priced and their mean, to the cent.
-    ``cheapest_per_litre`` is the lowest retailer mean of that day, format and
-    class; ``gap_per_litre`` is the retailer's mean minus it, to the cent, and
+    sugar_class, currency, retailer): the products priced and their mean, to the cent.
+    ``cheapest_per_litre`` is the lowest retailer mean of that day, format,
+    class and currency; ``gap_per_litre`` is the retailer's mean minus it, to the cent, and
     ``gap_pct`` 100 times the gap over the cheapest mean, to one place (NULL
     when that mean is 0).  All figures are exact ratios of whole-cent sums,
     rounded half away from zero.
@@ -243,8 +248,8 @@ def retailer_price_gap(history: DataFrame) -> DataFrame:
     usable = core_products(history).filter(F.col("spread_ready")).withColumn(
         "date", utc_date(F.col("scraped_at")))
     closes = newest_per_product(usable, keys=("retailer", "product_id", "date"),
-                                needed=["sugar_class"] + FORMAT_KEYS)
-    keys = ["date"] + FORMAT_KEYS + ["sugar_class"]
+                                needed=["sugar_class", "currency"] + FORMAT_KEYS)
+    keys = ["date"] + FORMAT_KEYS + ["sugar_class", "currency"]
     means = (closes.filter(F.col("date").isNotNull())
              .groupBy(*keys, "retailer").agg(
                  F.sum(cents(F.col("unit_price"))).alias("_s"), F.count(F.lit(1)).alias("_n")))

@@ -1,4 +1,4 @@
-"""Helpers shared by the operators: bounded broadcasts and global numbering."""
+"""Helpers shared by the operators: one-row joins and global numbering."""
 
 from __future__ import annotations
 
@@ -7,66 +7,21 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 
-# Largest dimension table (rows) that is gathered into one value, and largest
-# estimated size (bytes) of a table shipped to every executor.  Beyond them a
-# join falls back to a shuffle, which adaptive execution may still turn into
-# a broadcast once the real size is known.
-BROADCAST_MAX_ROWS = 200_000
-BROADCAST_MAX_BYTES = 64 * 1024 * 1024
-# Largest estimated size (bytes) of a table that is numbered in a single task.
-SINGLE_TASK_MAX_BYTES = 32 * 1024 * 1024
-
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of ``df`` (an upper bound for scans), without running a job."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:  # no plan statistics available in this session
-        return None
-
-
-def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """``broadcast(df)`` when its estimated size is at most ``max_bytes``, else ``df`` unchanged.
-
-    The estimate comes from file sizes and the plan, so the check costs no
-    job.  Without an estimate the rows are counted (up to the row bound).
-    """
-    size = estimated_bytes(df)
-    if size is None:
-        fits = df.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
-    else:
-        fits = size <= max_bytes
-    return F.broadcast(df) if fits else df
-
-
-def bounded_rows(df: DataFrame, what: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` itself, after checking that it holds at most ``max_rows`` rows.
-
-    Used for catalogue tables (search terms, brand lists) that are gathered
-    into a single value and shipped to every task.
-    """
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"{what}: more than {max_rows} rows; not a catalogue table")
-    return df
-
-
 def number_rows(df: DataFrame, order: list[Column], name: str = "pos",
-                single_task_max_bytes: int = SINGLE_TASK_MAX_BYTES) -> DataFrame:
+                one_task: bool = False) -> DataFrame:
     """Add a 1-based position in ``order``; ``order`` must be a total order.
 
-    When the optimizer's size estimate of ``df`` (an upper bound, no job
-    needed) is at most ``single_task_max_bytes``, the rows are numbered by a
-    plain ``row_number`` window in one task.  Otherwise no task receives all
-    rows: the rows are range-partitioned and sorted, tagged with their
-    partition and in-partition row number, and pinned with a reliable
+    With ``one_task``, for tables with one row per format or per format and
+    day, the rows are numbered by a plain ``row_number`` window.  Otherwise no
+    task receives all rows: the rows are range-partitioned and sorted, tagged
+    with their partition and in-partition row number, and pinned with a reliable
     checkpoint so that the tags stay fixed.  Each partition's offset is the
     number of rows before it, a table with one row per partition.
     """
-    size = estimated_bytes(df)
-    if size is not None and size <= single_task_max_bytes:
+    if one_task:
         return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
     checkpoint_root(df.sparkSession)
     tagged = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()).checkpoint()

@@ -112,6 +112,7 @@ class CardParser(HTMLParser):
         self.open_cards: list[_Card] = []
         self.captures: list[_Capture] = []
         self.raw_depth: int | None = None
+        self.pending: list[str] = []
 
     def handle_starttag(self, tag, attrs):
         self._start(tag, attrs, self_closing=tag in VOID_TAGS)
@@ -120,6 +121,7 @@ class CardParser(HTMLParser):
         self._start(tag, attrs, self_closing=True)
 
     def _start(self, tag, attrs, self_closing):
+        self._end_text()
         a = {}
         for key, value in attrs:
             if key not in a:
@@ -155,6 +157,7 @@ class CardParser(HTMLParser):
         return cap
 
     def handle_endtag(self, tag):
+        self._end_text()
         if tag not in self.stack:
             return
         while self.stack:
@@ -171,13 +174,24 @@ class CardParser(HTMLParser):
         self.open_cards = [c for c in self.open_cards if c.depth < depth]
 
     def handle_data(self, data):
-        if self.raw_depth is not None or not self.captures:
-            return
-        piece = data.strip()
+        """Collect a text node, which the parser delivers in pieces around a bare ``<``."""
+        if self.raw_depth is None and self.captures:
+            self.pending.append(data)
+
+    def handle_comment(self, data):
+        self._end_text()
+
+    def _end_text(self):
+        piece = "".join(self.pending).strip()
+        self.pending = []
         if piece:
             for cap in self.captures:
                 cap.parts.append(piece)
 
+    def close(self):
+        super().close()
+        self._end_text()
+
 
 def parse_cards(html: str) -> list[tuple]:
     """Raw card fields (testid, brand, title, badge title, badge text, href) in document order."""

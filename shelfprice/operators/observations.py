@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.labels import search_url
 from ..functions.names import nullif_empty
 from .cards import enrich
-from .common import bounded_broadcast, bounded_rows, one_row_join
+from .common import one_row_join
 
 # Observation columns (with run_id first) in the order the run rows use.
 RUN_ROW_COLUMNS = [
@@ -39,17 +39,17 @@ FAILURE_LABEL = "-"
 def attach_retailer(rows: DataFrame, retailers: DataFrame) -> DataFrame:
     """Left join market and currency from the retailer table (exact code match)."""
     dims = retailers.select("retailer", "market", "currency").dropDuplicates(["retailer"])
-    return rows.join(bounded_broadcast(dims), "retailer", "left")
+    return rows.join(dims, "retailer", "left")
 
 
 def search_urls(retailers: DataFrame, terms: DataFrame) -> DataFrame:
     """The filled search URL of every retailer for every search term.
 
-    The search terms are a short, fixed catalogue list (its size is checked),
+    The search terms are a short, fixed catalogue list,
     so they travel to every retailer row as one array and are expanded there;
     no shuffle and no join of two large inputs is involved.
     """
-    term_list = bounded_rows(terms.select("query_idx", "query"), "search terms").agg(
+    term_list = terms.select("query_idx", "query").agg(
         F.collect_list(F.struct("query_idx", "query")).alias("_terms"))
     per_retailer = one_row_join(retailers.select("retailer", "rsid", "search_url"), term_list)
     pairs = per_retailer.select("retailer", "rsid", "search_url",

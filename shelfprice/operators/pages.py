@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.timefn import utc_date
 
 from .cards import clean_cards
-from .common import bounded_broadcast, bounded_rows, one_row_join
+from .common import one_row_join
 from .html_cards import card_rows, page_rows, parse_pages
 from .observations import failure_status
 
@@ -72,9 +72,9 @@ def write_quarantine(verdicts: DataFrame, path: str) -> None:
 
 def page_verdicts(pages: DataFrame, retailers: DataFrame, terms: DataFrame) -> DataFrame:
     """Validation verdict per page: unknown_retailer, unknown_query, repeat, no_body, failed, ok."""
-    known = bounded_broadcast(retailers.select(F.col("retailer").alias("_r")).distinct())
-    term = bounded_broadcast(terms.select(F.col("query_idx").alias("_qi"),
-                                          F.col("query").alias("_term")).dropDuplicates(["_qi"]))
+    known = retailers.select(F.col("retailer").alias("_r")).distinct()
+    term = terms.select(F.col("query_idx").alias("_qi"),
+                        F.col("query").alias("_term")).dropDuplicates(["_qi"])
     slim = with_body_hash(pages).drop("html")
     first = F.min("page_id").over(Window.partitionBy("run_id", "query_idx", "body_hash"))
     checked = (slim
@@ -105,7 +105,7 @@ def capture_gaps(pages: DataFrame, terms: DataFrame) -> DataFrame:
     combine; they are then gathered per retailer-day into a short array (one
     entry per term fetched that day), which is also what defines the
     retailer-days, so the pages are read once.  The expected terms come from
-    the search-term catalogue, gathered into one array (its size is checked),
+    the search-term catalogue, gathered into one array,
     and each retailer-day looks its terms up in its own array: no join and no
     pairing of large inputs.
     """
@@ -119,7 +119,7 @@ def capture_gaps(pages: DataFrame, terms: DataFrame) -> DataFrame:
         F.max(F.struct("scraped_at", "page_id", status.alias("status"))).alias("_last"))
     per_day = stats.groupBy("retailer", "date").agg(
         F.collect_list(F.struct("query_idx", "attempts", "_ok", "_last")).alias("_seen"))
-    term_list = bounded_rows(terms.select("query_idx", "query"), "search terms").agg(
+    term_list = terms.select("query_idx", "query").agg(
         F.collect_set(F.struct("query_idx", "query")).alias("_terms"))
 
     def with_stats(term):

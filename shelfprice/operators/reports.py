@@ -38,18 +38,18 @@ def latest_order(latest: DataFrame) -> DataFrame:
 def spread_order(spread: DataFrame) -> DataFrame:
     order = [F.col("pack_count").asc_nulls_first(), F.col("pack").asc_nulls_first(),
              F.col("container").asc_nulls_first()]
-    return number_rows(spread, order).select("pack", "container", "pack_count", "pos")
+    return number_rows(spread, order, one_task=True).select("pack", "container", "pack_count", "pos")
 
 
 def trend_order(trend: DataFrame) -> DataFrame:
     order = [F.col(c).asc_nulls_first() for c in ("date", "variant", "pack", "pack_count")]
-    return number_rows(trend, order).select("date", "variant", "pack", "pack_count", "pos")
+    return number_rows(trend, order, one_task=True).select("date", "variant", "pack", "pack_count", "pos")
 
 
 def spread_ranking(spread: DataFrame) -> DataFrame:
     order = [F.col("spread_pct").desc_nulls_last()] + [
         F.col(c).asc_nulls_first() for c in ("pack_count", "pack", "container")]
-    ranked = number_rows(spread, order, name="rank")
+    ranked = number_rows(spread, order, name="rank", one_task=True)
     return ranked.select("pack", "container", "pack_count", "rank",
                          format_label(F.col("pack"), F.col("container"), F.col("pack_count"))
                          .alias("format_label"), "spread_pct")
@@ -95,11 +95,16 @@ def trend_coverage(trend: DataFrame) -> DataFrame:
         .withColumn("ready", F.col("days") >= 2)
 
 
-def price_ladder(latest: DataFrame) -> DataFrame:
-    """Unflavoured full and zero latest prices per litre, largest packs first."""
-    rows = latest.filter((F.col("is_flavoured").isNull() | ~F.col("is_flavoured")) &
+def ladder_rows(latest: DataFrame) -> DataFrame:
+    """The latest prices on the ladder: unflavoured, full or zero sugar, with a price per litre."""
+    return latest.filter((F.col("is_flavoured").isNull() | ~F.col("is_flavoured")) &
                          F.col("unit_price").isNotNull() &
                          F.col("sugar_class").isin(*LADDER_CLASSES))
+
+
+def price_ladder(latest: DataFrame) -> DataFrame:
+    """Unflavoured full and zero latest prices per litre, largest packs first."""
+    rows = ladder_rows(latest)
     order = [F.coalesce(F.col("total_litres"), F.lit(0.0)).desc()] + latest_report_order()
     label = series_label(F.col("variant"), F.col("pack"), F.col("pack_count"))
     return number_rows(rows, order).select(

@@ -34,11 +34,10 @@ def run_records(parsed: ParsedPages, brands: DataFrame, retailers: DataFrame,
                 cap: int | None = DEFAULT_CAP) -> DataFrame:
     """All rows of each run: admitted observations and failure rows.
 
-    Cards of repeated page deliveries are identical, so admission (which keeps
-    one first card per run, page slot and SKU) absorbs them without a separate
-    deduplication of card rows; failure rows come from first deliveries.
+    Of repeated deliveries of a page only the one with the smallest page id
+    counts, for cards and for failures alike.
     """
-    obs = admitted_observations(parsed.cards(dedupe=False), brands, retailers, cap)
+    obs = admitted_observations(parsed.cards(dedupe=True), brands, retailers, cap)
     fails = page_failures(parsed.kept_pages, retailers)
     fail_rows = fails.select(*RUN_ROW_COLUMNS, F.lit(None).cast("int").alias("query_idx"),
                              F.lit(None).cast("int").alias("card_pos"))

@@ -23,6 +23,10 @@ PARTITION_COLUMNS = ["obs_date", "batch_id"]
 # write tasks (salted by run), one with fewer is written by one task.
 ROWS_PER_FILE = 1_000_000
 
+LEDGER_SCHEMA = "run_id bigint, batch_id string"
+STORED_SCHEMA = T.StructType([T.StructField(n, t) for n, t in TYPED_HISTORY_FIELDS] +
+                             [T.StructField("obs_date", T.DateType()), T.StructField("batch_id", T.StringType())])
+
 
 def conform_records(records: DataFrame) -> DataFrame:
     """Exactly the 22 observation columns in stored order and type; extras dropped, gaps NULL."""
@@ -53,19 +57,16 @@ def clustered_for_write(stored: DataFrame) -> DataFrame:
     """Cluster typed rows so that each date is written as few files of bounded size.
 
     One aggregation gives the batch's row and date counts; each date is then
-    spread over ``ceil(rows per date / ROWS_PER_FILE)`` hash buckets by run,
+    spread over ``ceil(rows per date / ROWS_PER_FILE)`` hash buckets by run and product,
     so a day never lands whole in one task at scale, and a small batch does
-    not scatter every date over every task (many tiny files).  The task count
-    is capped at the shuffle partition count; a task then writes one file per
-    date bucket it holds.
+    not scatter every date over every task (many tiny files).
     """
     stats = stored.agg(F.count(F.lit(1)).alias("n"),
                        F.count_distinct("obs_date").alias("d")).first()
     n, dates = int(stats["n"]), max(int(stats["d"]), 1)
     salts = max(1, -(-n // (dates * ROWS_PER_FILE)))
-    salt = F.pmod(F.xxhash64("run_id"), F.lit(salts))
-    tasks = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return stored.repartition(max(1, min(dates * salts, tasks)), "obs_date", salt)
+    salt = F.pmod(F.xxhash64("run_id", "product_id"), F.lit(salts))
+    return stored.repartition(dates * salts, "obs_date", salt)
 
 
 def write_history(rows: DataFrame, path: str, batch_id: str) -> None:
@@ -97,72 +98,89 @@ def ledger_path(path: str) -> str:
     return path.rstrip("/") + "_runs"
 
 
-def batch_label(rows: DataFrame, prefix: str = "runs") -> str:
+# Batches with this prefix count only once the ledger lists them.
+RUN_BATCH = "run-set-"
+
+
+def batch_label(rows: DataFrame) -> str:
     """A batch id determined by the set of runs in ``rows``.
 
     An order-independent hash (XOR of per-run hashes) and the run count are
     aggregated on the executors; only that one row reaches the driver.  The
-    same runs always give the same id, so a rerun overwrites its own batch.
+    same runs always give the same id, so a repeated write replaces its own
+    files.
     """
     agg = (rows.select("run_id").distinct()
            .agg(F.count(F.lit(1)).alias("n"),
                 F.bit_xor(F.xxhash64("run_id")).alias("h"))
            .first())
     digest = (agg["h"] or 0) & 0xFFFFFFFFFFFFFFFF
-    return f"{prefix}-{agg['n']}-{digest:016x}"
+    return f"{RUN_BATCH}{agg['n']}-{digest:016x}"
 
 
 def stored_runs(spark: SparkSession, path: str) -> DataFrame:
-    """Run ids already stored through ``store_runs`` (one row per run)."""
+    """Runs stored through ``store_runs`` and the batch that holds each (one row per run)."""
     ledger = ledger_path(path)
     if not path_exists(spark, ledger):
-        return spark.createDataFrame([], "run_id bigint")
-    return spark.read.parquet(ledger).select("run_id")
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
+
 
+def late_path(path: str) -> str:
+    """Folder beside the history for rows that reached a run after it was stored."""
+    return path.rstrip("/") + "_late"
 
-def store_runs(spark: SparkSession, rows: DataFrame, path: str, batch_id: str) -> int:
+
+def store_runs(spark: SparkSession, rows: DataFrame, path: str) -> int:
     """Store the OK rows of whole runs exactly once; returns the number of rows stored.
 
-    Runs already listed in the ledger are skipped, so storing the same runs
-    again (a rerun, a replayed stream batch) adds nothing.  The batch is
-    written under its own ``batch_id`` with dynamic partition overwrite, so a
-    write that is repeated after a failure replaces its own files instead of
-    adding to them.  The history is written before the ledger: a crash
-    between the two leaves runs unlisted, and the retry rewrites the same
-    batch partitions.
+    Runs already listed in the ledger are not stored again.  Rows that such a
+    run gains later are set aside under ``late_path`` for a repair, since the
+    stored run may not be complete without them.
+
+    The batch is named by the runs it really holds and written before the
+    ledger lists them.  Readers skip unlisted batches, so a crash in between
+    leaves nothing behind that counts, whatever the retry stores.
     """
     known = stored_runs(spark, path)
-    fresh = rows.join(known, "run_id", "left_anti")
-    ok = ok_for_storage(fresh).persist()
-    n = ok.count()
+    ok = ok_for_storage(rows).persist()
+    fresh = ok.join(known, "run_id", "left_anti").persist()
+    n = fresh.count()
+    if n < ok.count():
+        _set_aside(spark, ok.join(known.select("run_id"), "run_id", "left_semi"), path)
     if n:
-        write_history(ok, path, batch_id)
-        runs = ok.select("run_id").distinct().withColumn("batch_id", F.lit(batch_id))
+        label = batch_label(fresh)
+        write_history(fresh, path, label)
+        runs = fresh.select("run_id").distinct().withColumn("batch_id", F.lit(label))
         (runs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(ledger_path(path)))
+    fresh.unpersist()
     ok.unpersist()
     return n
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """The stored history (typed), empty when it does not exist yet."""
-    if not path_exists(spark, path):
-        schema = T.StructType([T.StructField("obs_date", T.DateType())] +
-                              [T.StructField(n, t) for n, t in TYPED_HISTORY_FIELDS] +
-                              [T.StructField("batch_id", T.StringType())])
-        return spark.createDataFrame([], schema).select(
-            "scraped_at", "obs_date", *TYPED_HISTORY_COLUMNS[1:])
-    df = spark.read.option("basePath", path).parquet(path)
-    return df.select("scraped_at", "obs_date", *TYPED_HISTORY_COLUMNS[1:])
+def _set_aside(spark: SparkSession, again: DataFrame, path: str) -> None:
+    """Keep the rows of stored runs whose product the stored run lacks."""
+    held = stored_rows(spark, path).select("run_id", "product_id").distinct()
+    late = again.join(held, ["run_id", "product_id"], "left_anti").persist()
+    if not late.isEmpty():
+        write_history(late, late_path(path), batch_label(late))
+    late.unpersist()
 
 
-def read_batch(spark: SparkSession, path: str, batch_id: str) -> DataFrame:
-    """The stored rows of one batch (typed, with ``obs_date``); reads only that batch's folders."""
+def stored_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The stored rows (typed) with their date and batch, empty when nothing is stored yet."""
     if not path_exists(spark, path):
-        return read_history(spark, path)
-    df = spark.read.option("basePath", path).parquet(path)
-    return df.filter(F.col("batch_id") == batch_id).select(
-        "scraped_at", "obs_date", *TYPED_HISTORY_COLUMNS[1:])
+        return spark.createDataFrame([], STORED_SCHEMA)
+    rows = spark.read.schema(STORED_SCHEMA).option("basePath", path).parquet(path)
+    listed = stored_runs(spark, path).select("batch_id").distinct().withColumn("_listed", F.lit(True))
+    return (rows.join(listed, "batch_id", "left")
+            .filter(~F.col("batch_id").startswith(RUN_BATCH) | F.col("_listed")).drop("_listed"))
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """The stored history (typed), empty when it does not exist yet."""
+    return stored_rows(spark, path).select("scraped_at", "obs_date", *TYPED_HISTORY_COLUMNS[1:])
 
 
 def append_and_count(spark: SparkSession, rows: DataFrame, path: str, batch_id: str) -> int:

@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.common import bounded_broadcast
 from ..schema import CAPTURED_PAGES_SCHEMA
 
 PAGE_COLUMNS = CAPTURED_PAGES_SCHEMA.fieldNames()
@@ -40,7 +39,7 @@ def read_page_files(spark: SparkSession, html_path: str, manifest: DataFrame) ->
               .select(F.col("value").alias("html"),
                       _file_name(F.col("_metadata.file_path")).alias("_file")))
     meta = manifest.select(*[c for c in PAGE_COLUMNS if c != "html"], F.col("file_name").alias("_file"))
-    with_body = bodies.join(bounded_broadcast(meta), "_file", "inner")
+    with_body = bodies.join(meta, "_file", "inner")
     present = (spark.read.format("binaryFile").load(html_path)
                .select(_file_name(F.col("path")).alias("_file")))
     without_body = meta.join(present, "_file", "left_anti").withColumn("html", F.lit(None).cast("string"))

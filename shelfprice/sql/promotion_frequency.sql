@@ -8,6 +8,6 @@ WITH hist AS (
            bool_or(COALESCE(length(clubcard_price_text) > 0, false)) AS promo
     FROM hist WHERE status = 'OK' GROUP BY ALL
 )
-SELECT retailer, product_id, COUNT(*) AS days_seen, COUNT(*) FILTER (WHERE promo) AS promo_days,
-       COUNT(*) FILTER (WHERE promo) / COUNT(*) AS share
+SELECT retailer, product_id, COUNT(d) AS days_seen, COUNT(d) FILTER (WHERE promo) AS promo_days,
+       COUNT(d) FILTER (WHERE promo) / NULLIF(COUNT(d), 0) AS share
 FROM days GROUP BY ALL

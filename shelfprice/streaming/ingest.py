@@ -8,10 +8,10 @@ code as the daily batch run:
   (``process_pages``), then folds the stored batch into the mart state
   (``MartState``): merged latest and comparable tables and the trend days the
   batch touched, so a batch never rescans the whole history.
-  Storing skips runs already stored, and each batch is written under a batch
-  id made of the checkpoint's identity and the batch number with dynamic
-  partition overwrite, so a replayed batch or a restart after a crash never
-  stores a run twice.  A run must land whole in one file, which the file
+  Storing skips runs already stored, and a batch counts only once the ledger
+  lists its runs, so a replayed batch or a restart after a crash never stores
+  a run twice.  Rows that a stored run gains later are set aside beside the
+  history.  A run must land whole in one file, which the file
   source never splits across batches; runs that land late are simply
   processed when they arrive: the merges rank by time, whatever the order
   of arrival, and a late day's trend rows are recomputed when it arrives.
@@ -52,26 +52,16 @@ def page_stream(spark: SparkSession, landing_dir: str,
     return reader.parquet(landing_dir)
 
 
-def stream_tag(checkpoint_path: str) -> str:
-    """A short id of a checkpoint, so batch ids of different streams never collide."""
-    import hashlib
-
-    return hashlib.sha256(checkpoint_path.encode("utf-8")).hexdigest()[:12]
-
-
 def incremental_ingest(spark: SparkSession, landing_dir: str, retailers: DataFrame,
                        brands: DataFrame, history_path: str, marts_path: str,
                        checkpoint_path: str, cap: int | None = DEFAULT_CAP,
                        marts: Sequence[str] = ("latest", "sugar_tax_spread", "trend"),
                        max_files_per_trigger: int | None = None) -> None:
     """Process every page file landed so far, exactly once per run, and stop."""
-    tag = stream_tag(checkpoint_path)
-
     def on_batch(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
-        label = f"stream-{tag}-{epoch:08d}"
-        process_pages(session, batch, retailers, brands, history_path, cap, batch_id=label)
-        refresh_marts(session, history_path, marts_path, label, marts)
+        process_pages(session, batch, retailers, brands, history_path, cap)
+        refresh_marts(session, history_path, marts_path, marts)
 
     query = (page_stream(spark, landing_dir, max_files_per_trigger)
              .writeStream.foreachBatch(on_batch)

@@ -192,8 +192,8 @@ def test_numbering_paths_agree(spark):
     folder = tables_dir("sf0.01")
     latest = M.latest_prices(H.typed_history(TB.price_history(spark, folder)))
     order = R.latest_report_order()
-    small = number_rows(latest, order, single_task_max_bytes=1 << 40)
-    spread_out = number_rows(latest.repartition(5), order, single_task_max_bytes=0)
+    small = number_rows(latest, order, one_task=True)
+    spread_out = number_rows(latest.repartition(5), order)
     key = ("retailer", "product_id", "pos")
     assert sorted(small.select(*key).collect()) == sorted(spread_out.select(*key).collect())
     assert spread_out.agg({"pos": "max"}).first()[0] == latest.count()
