@@ -36,7 +36,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import pin, text_slices
+from .common import bound_batches, pin, text_slices
 
 SHORTEST = 5
 # Items in one block: their index takes about 100 bytes an item word.
@@ -155,6 +155,7 @@ class BlockIndex:
 
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str, max_edits: float, recall: float):
     """Broadcast indexes, one for each block of items."""
+    bound_batches(benchmark.sparkSession)
     rows = (tuple(r) for r in benchmark.select(item_col, text_col).toLocalIterator())
     while block := list(islice(rows, BLOCK_ITEMS)):
         yield benchmark.sparkSession.sparkContext.broadcast(BlockIndex(block, max_edits, recall))

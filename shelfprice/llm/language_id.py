@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import text_slices
+from .common import bound_batches, text_slices
 
 UNKNOWN = "und"
 ORDERS = 3
@@ -67,6 +67,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", i
     Each language contributes about ``sample_per_language`` documents, chosen
     by a hash of their id; a language with fewer contributes all.
     """
+    bound_batches(labelled.sparkSession)
     known = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
         F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),
         F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(11)), 11).alias("draw"))
@@ -125,6 +126,7 @@ def classify(texts: list[str | None], model: LanguageModel) -> tuple[list[str],
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
              text_col: str = "text") -> DataFrame:
     """Id, ``lang_pred`` and ``score`` of every document."""
+    bound_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -142,6 +144,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """The documents whose language the model can tell, all columns kept."""
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("string")

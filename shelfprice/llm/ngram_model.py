@@ -43,7 +43,7 @@ from pyspark.sql import functions as F
 
 from ..session import work_dir
 from . import elias_fano
-from .common import text_slices
+from .common import bound_batches, text_slices
 from .decontaminate import split_words
 
 ORDER = 3
@@ -291,6 +291,7 @@ def _stored(counts: DataFrame, shards: int, build, width: int = 0) -> tuple[Leve
 
 def train(docs: DataFrame, text_col: str = "text") -> NgramModel:
     """Learn a model from all texts of ``docs``."""
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col(text_col).alias("text"))
     shards = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES + 1
     words, tokens = _stored(texts.mapInArrow(_count_words(shards), _COUNTS), shards, _word_shard)

@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import attach_groups, pin, text_slices
+from .common import attach_groups, bound_batches, pin, text_slices
 from .components import connected_components
 
 SEED = 42
@@ -67,6 +67,7 @@ def fingerprint(text: str, shingle_words: int) -> int:
 def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """``id`` and ``fingerprint`` (the 64 bits as a signed long) of every document."""
+    bound_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
 
