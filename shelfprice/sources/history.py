@@ -59,14 +59,16 @@ def clustered_for_write(stored: DataFrame) -> DataFrame:
     One aggregation gives the batch's row and date counts; each date is then
     spread over ``ceil(rows per date / ROWS_PER_FILE)`` hash buckets by run and product,
     so a day never lands whole in one task at scale, and a small batch does
-    not scatter every date over every task (many tiny files).
+    not scatter every date over every task (many tiny files).  There are as
+    many tasks as shuffle partitions, and more once the rows call for it.
     """
     stats = stored.agg(F.count(F.lit(1)).alias("n"),
                        F.count_distinct("obs_date").alias("d")).first()
     n, dates = int(stats["n"]), max(int(stats["d"]), 1)
     salts = max(1, -(-n // (dates * ROWS_PER_FILE)))
     salt = F.pmod(F.xxhash64("run_id", "product_id"), F.lit(salts))
-    return stored.repartition(dates * salts, "obs_date", salt)
+    tasks = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stored.repartition(max(min(dates * salts, tasks), n // ROWS_PER_FILE + 1), "obs_date", salt)
 
 
 def write_history(rows: DataFrame, path: str, batch_id: str) -> None:
