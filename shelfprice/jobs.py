@@ -228,9 +228,10 @@ def page_failures(spark, tables_dir):
 
 def page_load(spark, tables_dir):
     """Every captured page with a validation verdict; unusable pages are quarantined."""
-    verdicts = P.page_verdicts(TB.captured_pages(spark, tables_dir),
-                               TB.retailers(spark, tables_dir),
-                               TB.search_terms(spark, tables_dir)).persist()
+    path = work_dir(spark, "page-verdicts")
+    P.page_verdicts(TB.captured_pages(spark, tables_dir), TB.retailers(spark, tables_dir),
+                    TB.search_terms(spark, tables_dir)).write.parquet(path)
+    verdicts = spark.read.parquet(path)
     P.write_quarantine(verdicts, work_dir(spark, "quarantine"))
     return verdicts
 
@@ -433,7 +434,7 @@ def promo_count(spark, tables_dir):
 
 def freshness(spark, tables_dir):
     """Products tracked and the time of the newest observation."""
-    return R.freshness(latest_prices(spark, tables_dir))
+    return R.freshness(M.last_seen(_history(spark, tables_dir)))
 
 
 def trend_coverage(spark, tables_dir):

@@ -95,6 +95,11 @@ def latest_prices(history: DataFrame) -> DataFrame:
     return latest_rows(history, LATEST_COLUMNS).select(*LATEST_COLUMNS)
 
 
+def last_seen(history: DataFrame) -> DataFrame:
+    """Time of the newest OK row per (retailer, product_id), without ranking."""
+    return ok_rows(history).groupBy("retailer", "product_id").agg(F.max("scraped_at").alias("scraped_at"))
+
+
 def comparable_rows(history: DataFrame, needed=COMPARABLE_COLUMNS) -> DataFrame:
     """Newest unflavoured, priced-per-litre OK row per product; filtered before ranking."""
     usable = core_products(history).filter(F.col("spread_ready"))

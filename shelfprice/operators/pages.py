@@ -105,9 +105,8 @@ def capture_gaps(pages: DataFrame, terms: DataFrame) -> DataFrame:
     combine; they are then gathered per retailer-day into a short array (one
     entry per term fetched that day), which is also what defines the
     retailer-days, so the pages are read once.  The expected terms come from
-    the search-term catalogue, gathered into one array,
-    and each retailer-day looks its terms up in its own array: no join and no
-    pairing of large inputs.
+    the search-term catalogue, gathered into one array, and meet the fetched
+    ones by grouping: no pairing of large inputs.
     """
     dated = pages.select(
         "retailer", "query_idx", "page_id", "scraped_at", "http_status", "error_type",
@@ -117,19 +116,20 @@ def capture_gaps(pages: DataFrame, terms: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("attempts"),
         F.count_if((F.col("http_status") == 200) & F.col("_body")).alias("_ok"),
         F.max(F.struct("scraped_at", "page_id", status.alias("status"))).alias("_last"))
-    per_day = stats.groupBy("retailer", "date").agg(
-        F.collect_list(F.struct("query_idx", "attempts", "_ok", "_last")).alias("_seen"))
-    term_list = terms.select("query_idx", "query").agg(
-        F.collect_set(F.struct("query_idx", "query")).alias("_terms"))
-
-    def with_stats(term):
-        seen = F.filter("_seen", lambda s: s["query_idx"] == term["query_idx"])
-        return F.struct(term["query_idx"].alias("query_idx"), term["query"].alias("query"),
-                        F.try_element_at(seen, F.lit(1)).alias("_s"))
-
-    expected = one_row_join(per_day, term_list).select(
-        "retailer", "date", F.explode(F.transform("_terms", with_stats)).alias("_e"))
-    return expected.filter(F.coalesce(F.col("_e._s._ok"), F.lit(0)) == 0).select(
-        "retailer", "date", F.col("_e.query_idx").alias("query_idx"), F.col("_e.query").alias("query"),
-        F.coalesce(F.col("_e._s.attempts"), F.lit(0)).cast("bigint").alias("attempts"),
-        F.col("_e._s._last.status").alias("last_status"))
+    seen = F.struct("attempts", "_ok", F.col("_last.status").alias("status"))
+    seen_type = "struct<attempts:bigint,_ok:bigint,status:string>"
+    per_day = stats.groupBy("retailer", "date").agg(F.collect_list(F.struct(
+        "query_idx", F.lit(None).cast("struct<query:string>").alias("term"), seen.cast(seen_type).alias("seen")))
+        .alias("_seen"))
+    term_list = terms.agg(F.collect_set(F.struct(
+        "query_idx", F.struct("query").alias("term"), F.lit(None).cast(seen_type).alias("seen"))).alias("_terms"))
+    # A fetched page without a term number belongs to no term.
+    fetched = F.filter("_seen", lambda s: s["query_idx"].isNotNull())
+    expected = (one_row_join(per_day, term_list)
+                .select("retailer", "date", F.inline(F.concat(fetched, "_terms")))
+                .groupBy("retailer", "date", "query_idx")
+                .agg(F.collect_set("term").alias("_terms"), F.max("seen").alias("_s")))
+    return expected.filter(F.coalesce(F.col("_s._ok"), F.lit(0)) == 0).select(
+        "retailer", "date", "query_idx", F.inline("_terms"),
+        F.coalesce(F.col("_s.attempts"), F.lit(0)).cast("bigint").alias("attempts"),
+        F.col("_s.status").alias("last_status"))

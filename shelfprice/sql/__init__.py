@@ -2,7 +2,9 @@
 
 Each ``NAME.sql`` file beside this module computes query ``NAME`` over views
 named after the input tables.  The tests run each file in DuckDB and compare
-its rows with the Spark query's.
+its rows with the Spark query's.  ``{card_rules}`` in a file stands for the
+common table expressions of ``shared/card_rules.sql``, the last of which,
+``enriched``, has every feed card with all card and product rules applied.
 """
 
 from __future__ import annotations
@@ -14,4 +16,5 @@ HERE = Path(__file__).parent
 
 def reference_sql() -> dict[str, str]:
     """Query name to SQL text, for every ``.sql`` file in this folder."""
-    return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
+    rules = (HERE / "shared" / "card_rules.sql").read_text().rstrip()
+    return {p.stem: p.read_text().replace("{card_rules}", rules) for p in sorted(HERE.glob("*.sql"))}
