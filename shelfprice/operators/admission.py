@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from .common import one_row_join
 
 DEFAULT_CAP = 60
+# Parts in which a page's SKUs are cut before the page as a whole is.
+CUT_BUCKETS = 64
 
 
 def _brand_keys(brands: DataFrame) -> DataFrame:
@@ -133,11 +135,12 @@ def _admissible(eligible: DataFrame, cap: int, payload: list[str]) -> DataFrame:
     on = (F.col("f.run_id").eqNullSafe(F.col("g.run_id")) &
           F.col("f.query_idx").eqNullSafe(F.col("g.query_idx")))
     numbered = firsts.alias("f").join(pages.alias("g"), on).select("f.*", "g._n0", "g._p")
-    order = Window.partitionBy("run_id", "query_idx").orderBy(
-        F.col("_f.card_pos").asc_nulls_first(), F.col("sku").asc_nulls_first(), F.col("_f").asc_nulls_first())
+    order = [F.col("_f.card_pos").asc_nulls_first(), F.col("sku").asc_nulls_first(), F.col("_f").asc_nulls_first()]
     limit = F.lit(cap + 1) * F.col("_p") + F.col("_n0")
-    kept = (numbered.withColumn("_k", F.row_number().over(order))
-            .filter(F.col("query_idx").isNull() | (F.col("_k") <= limit)))
+    kept = numbered.withColumn("_bucket", F.pmod(F.xxhash64("sku", "_f"), F.lit(CUT_BUCKETS)))
+    for keys in (["run_id", "query_idx", "_bucket"], ["run_id", "query_idx"]):
+        kept = (kept.withColumn("_k", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+                .filter(F.col("query_idx").isNull() | (F.col("_k") <= limit)))
     return kept.select("run_id", "query_idx", "sku", *[F.col(f"_f.{c}").alias(c) for c in rest])
 
 
@@ -167,8 +170,8 @@ def sku_cap(eligible: DataFrame, cap: int | None = DEFAULT_CAP,
 
     Page numbers come from a small table of (run, page), so a run that holds
     a third of all rows is split by page for the cut; a page's repeats are
-    combined map-side before its shuffle, and its cut is a streaming
-    row-number over its distinct SKUs, so nothing unbounded is gathered.
+    combined map-side before its shuffle, and its distinct SKUs are cut in
+    ``CUT_BUCKETS`` parts first, so no task holds a whole large page.
     """
     payload = [c for c in (payload or []) if c not in ("run_id", "sku", "query_idx", "card_pos")]
     if cap is None:
