@@ -62,7 +62,7 @@ def _quantise(p: np.ndarray) -> np.ndarray:
 
 
 _ARRAYS = ["hash", "child", "p", "rest", "low", "high", "before"]
-_COUNTS = "shard int, key long, n long"
+_COUNTS = "shard int, keys binary, n binary"
 _SHARD = "shard int, nodes long, total long, " + ", ".join(f"{name} binary" for name in _ARRAYS)
 _VALUES = 10.0 ** (-_STEP * np.arange(256))
 
@@ -195,17 +195,28 @@ def _frequent(nodes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _counted(shards: np.ndarray, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(shards.astype(np.int32)), pa.array(keys.view(np.int64)), pa.array(n)],
-                                      ["shard", "key", "n"])
+    """One row per shard: the steps between its keys in ascending order, and their counts.
+
+    Packed like this, counts take a fraction of the shuffle that a row per key would.
+    """
+    order = np.argsort(keys)
+    shards, keys, n = shards[order].astype(np.int64), keys[order], n[order].astype(np.uint32)
+    first = np.flatnonzero(np.diff(shards, prepend=-1))
+    cuts = list(zip(first, np.append(first[1:], len(keys)), strict=True))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(shards[first].astype(np.int32)),
+         pa.array([np.diff(keys[a:b], prepend=np.uint64(0)).tobytes() for a, b in cuts], pa.binary()),
+         pa.array([n[a:b].tobytes() for a, b in cuts], pa.binary())], ["shard", "keys", "n"])
 
 
 def _summed(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Different keys in ascending order and the sum of their counts."""
-    keys = table["key"].to_numpy().view(np.uint64)
+    keys = np.concatenate([np.cumsum(np.frombuffer(k.as_buffer(), np.uint64)) for k in table["keys"]])
+    n = np.concatenate([np.frombuffer(k.as_buffer(), np.uint32) for k in table["n"]])
     order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[first], np.add.reduceat(table["n"].to_numpy()[order], first)
+    return keys[first], np.add.reduceat(n[order], first, dtype=np.int64)
 
 
 def _count_words(shards: int):
