@@ -3,21 +3,15 @@
 Texts are compared as sequences of lower-cased (A-Z) words.  A document holds an
 item if some stretch of it is within ``max_edits`` word edits per item word.
 
-1. Each item gets a window size: the largest power of two that still leaves
-   room for one step.  Every window of the item is indexed; documents are read
-   in windows of the same size, a quarter of a window apart, so any copy of an
-   item holds at least one document window whole.
-2. A window is embedded by a random walk over its words (CGK): at each step it
-   writes the word it stands on and moves on or stays, as a random bit of that
-   word and step says.  Few edits change few written places.
-3. Some of the written places are drawn and hashed; windows with equal hashes
-   are candidates.  This is repeated with new walks until the expected recall at
-   the allowed edits reaches ``recall``; an unedited window always matches.
-4. Candidates are verified by exact edit distance (bit-parallel, any start).
+1. An item that may have k edits is cut into k + 1 pieces.  An edit changes one
+   piece at most, so any copy within the allowed edits holds a piece unchanged.
+2. All pieces are indexed by a hash of their words, and documents look up the
+   words at each of their positions.
+3. Every place where a piece is found is verified by exact edit distance
+   (bit-parallel, any start), so all copies are found, and nothing else.
 
 Documents are compared with the benchmark in blocks of items, whose index has a
-fixed bound and is sent to every task; documents are never shuffled.  Windows
-with too many words that no item has are skipped, which loses nothing.
+fixed bound and is sent to every task; documents are never shuffled.
 
 Items with fewer than ``SHORTEST`` words say too little to be looked for.  Null
 texts count as empty and hold nothing; empty tables give an empty result.
@@ -25,7 +19,6 @@ texts count as empty and hold nothing; empty tables give an empty result.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -41,7 +34,8 @@ from .common import bound_batches, pin, text_slices
 SHORTEST = 5
 # Items in one block: their index takes about 100 bytes an item word.
 BLOCK_ITEMS = 10_000
-DRAWN = 6
+# Words of a piece that are hashed: if a piece is unchanged, so is its start.
+PIECE_WORDS = 8
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -72,76 +66,60 @@ def edits_to_find(item: list[int], stretch: list[int]) -> int:
     return best
 
 
+def _hashes(text: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For 1, 2, ... words, the hash of so many words from each position on."""
+    keys = np.zeros(len(text), np.uint64)
+    for size in range(1, min(longest, len(text)) + 1):
+        keys = keys[:len(text) - size + 1]
+        keys = (keys ^ (keys >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + text[size - 1:].astype(np.uint64)
+        yield size, keys
+
+
 class BlockIndex:
-    """The window index of a block of items."""
+    """The pieces of a block of items, by their number of words."""
 
-    def __init__(self, items: list[tuple], max_edits: float, recall: float):
+    def __init__(self, items: list[tuple], max_edits: float):
         words, starts = split_words(pa.array([t for _, t in items], pa.string()))
         self.vocabulary = pc.unique(words)
         numbers = pc.index_in(words, self.vocabulary).to_numpy().astype(np.int32) + 1
         self.ids = [i for i, _ in items]
         self.items = [numbers[a:b].tolist() for a, b in zip(starts, starts[1:], strict=False)]
         self.max_edits = max_edits
-        sizes: dict[int, list[int]] = {}
+        pieces: dict[int, list[tuple[int, int]]] = {}
         for k, item in enumerate(self.items):
             if len(item) >= SHORTEST:
-                size = 4
-                while 2 * size + max(1, size // 2) - 1 <= len(item):
-                    size *= 2
-                sizes.setdefault(size, []).append(k)
-        # An edit shifts the walk until it falls into step again, after about three places.
-        # A copy of an item holds some four windows, each with its own chance to match.
-        unchanged = (1 - min(0.9, 3 * max_edits / 2)) ** DRAWN
-        self.rounds = max(1, math.ceil(math.log(1 - recall) / math.log(1 - unchanged) / 4))
-        rng = np.random.default_rng(20)
-        self.walks = rng.integers(0, 2**63, (self.rounds, len(self.vocabulary) + 1), np.int64)
+                parts = min(int(max_edits * len(item)) + 1, len(item))
+                cuts = [len(item) * i // parts for i in range(parts + 1)]
+                for first, end in zip(cuts, cuts[1:], strict=False):
+                    pieces.setdefault(min(end - first, PIECE_WORDS), []).append((k, first))
         self.tables = {}
-        for size, members in sizes.items():
-            places = np.sort(np.array([rng.choice(2 * size, DRAWN, replace=False) for _ in range(self.rounds)]), axis=1)
-            text = np.concatenate([np.array(self.items[k], np.int32) for k in members])
-            lengths = np.array([len(self.items[k]) for k in members])
-            first = np.cumsum(lengths) - lengths
-            at = np.concatenate([np.arange(f, f + n - size + 1) for f, n in zip(first, lengths, strict=True)])
-            owner = np.searchsorted(first, at, "right") - 1
-            found = []
-            for r in range(self.rounds):
-                keys = self.embed(text, at, size, r, places[r])
-                order = np.argsort(keys, kind="stable")
-                found.append((keys[order], np.array(members)[owner[order]], (at - first[owner])[order]))
-            self.tables[size] = (places, found)
-
-    def embed(self, text: np.ndarray, at: np.ndarray, size: int, r: int, places: np.ndarray) -> np.ndarray:
-        """One hash per window: the drawn places of its random walk."""
-        keys, moved, drawn = np.zeros(len(at), np.uint64), np.zeros(len(at), np.int64), set(places.tolist())
-        for step in range(places[-1] + 1):
-            word = np.where(moved < size, text[np.minimum(at + moved, len(text) - 1)], 0)
-            if step in drawn:
-                keys = (keys ^ (keys >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + word.astype(np.uint64) + np.uint64(1)
-            moved += self.walks[r][word] >> (step % 63) & 1
-        return keys
+        for size, keys in _hashes(numbers, max(pieces, default=0)):
+            if size in pieces:
+                owner, offset = np.array(pieces[size]).T
+                own = keys[starts[owner] + offset]
+                order = np.argsort(own, kind="stable")
+                self.tables[size] = own[order], owner[order], offset[order]
 
     def search(self, texts: pa.Array) -> list[dict[int, int]]:
         """For each text the items found in it, with their edits."""
         words, starts = split_words(texts)
         text = pc.index_in(words, self.vocabulary).fill_null(-1).to_numpy().astype(np.int32) + 1
         known = np.concatenate([[0], np.cumsum(text > 0)])
-        owner = np.repeat(np.arange(len(texts)), np.diff(starts))
         found: list[dict[int, int]] = [{} for _ in range(len(texts))]
         tried = set()
-        for size, (places, tables) in self.tables.items():
-            at = np.arange(0, len(text) - size + 1, max(1, size // 4))
-            at = at[known[at + size] - known[at] >= size - math.ceil(self.max_edits * size)]
-            at = at[owner[at] == owner[at + size - 1]]
-            for r, (keys, items, offsets) in enumerate(tables):
-                own = self.embed(text, at, size, r, places[r])
-                low, high = np.searchsorted(keys, own), np.searchsorted(keys, own, "right")
-                for k in np.flatnonzero(high > low):
-                    doc = owner[at[k]]
-                    for hit in range(low[k], high[k]):
-                        start = int(at[k] - offsets[hit])
-                        if (items[hit], start) not in tried:
-                            tried.add((items[hit], start))
-                            self._verify(text, starts[doc], starts[doc + 1], int(items[hit]), start, found[doc])
+        for size, own in _hashes(text, max(self.tables, default=0)):
+            if size not in self.tables:
+                continue
+            keys, items, offsets = self.tables[size]
+            at = np.flatnonzero(known[size:] - known[:-size] == size)
+            low, high = np.searchsorted(keys, own[at]), np.searchsorted(keys, own[at], "right")
+            for k in np.flatnonzero(high > low):
+                doc = int(np.searchsorted(starts, at[k], "right")) - 1
+                for hit in range(low[k], high[k]):
+                    place = int(items[hit]), int(at[k] - offsets[hit]), doc
+                    if place not in tried:
+                        tried.add(place)
+                        self._verify(text, starts[doc], starts[doc + 1], *place[:2], found[doc])
         return found
 
     def _verify(self, text, first, end, k: int, start: int, found: dict[int, int]) -> None:
@@ -153,15 +131,15 @@ class BlockIndex:
             found[k] = edits
 
 
-def _blocks(benchmark: DataFrame, item_col: str, text_col: str, max_edits: float, recall: float):
+def _blocks(benchmark: DataFrame, item_col: str, text_col: str, max_edits: float):
     """Broadcast indexes, one for each block of items."""
     bound_batches(benchmark.sparkSession)
     rows = (tuple(r) for r in benchmark.select(item_col, text_col).toLocalIterator())
     while block := list(islice(rows, BLOCK_ITEMS)):
-        yield benchmark.sparkSession.sparkContext.broadcast(BlockIndex(block, max_edits, recall))
+        yield benchmark.sparkSession.sparkContext.broadcast(BlockIndex(block, max_edits))
 
 
-def find_items(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2, recall: float = 0.99,
+def find_items(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2,
                id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
                item_text_col: str = "text") -> DataFrame:
     """One row per document and item that it holds: both ids and the fewest ``edits``."""
@@ -169,7 +147,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2, re
     types = [rows.schema["id"].dataType.simpleString(), benchmark.schema[item_col].dataType.simpleString()]
     schema = f"id {types[0]}, item {types[1]}, edits int"
     out = None
-    for shared in _blocks(benchmark, item_col, item_text_col, max_edits, recall):
+    for shared in _blocks(benchmark, item_col, item_text_col, max_edits):
         hits = rows.mapInArrow(_searcher(shared), schema)
         out = hits if out is None else pin(out.unionByName(hits), "benchmark-hits")
     if out is None:
@@ -192,12 +170,12 @@ def _searcher(shared):
     return run
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2, recall: float = 0.99,
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2,
                       text_col: str = "text", item_col: str = "item_id",
                       item_text_col: str = "text") -> DataFrame:
     """The documents that hold no benchmark item, all columns kept."""
     rows = docs.select(F.struct("*").alias("doc"))
-    for shared in _blocks(benchmark, item_col, item_text_col, max_edits, recall):
+    for shared in _blocks(benchmark, item_col, item_text_col, max_edits):
         rows = rows.where(~_holds_item(shared)(F.col(f"doc.{text_col}")))
     return rows.select("doc.*")
 
