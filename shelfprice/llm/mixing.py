@@ -5,7 +5,8 @@ document's virtual finish time is the number of words its source has sent up
 to and including it, divided by the source's target.  Serving documents in
 order of finish time until the total budget is spent gives each source its
 share.  A source whose target exceeds its size starts over, up to
-``max_repeats`` rounds in all.
+``max_repeats`` rounds in all.  No document is served once its source has
+reached its target.
 
 Running sums never put a source into one task: documents are cut into slices
 by their shuffled position and only the slices' sums are accumulated.  Finish
@@ -19,7 +20,7 @@ result.  The same input gives the same mix.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import WORD, pin
@@ -88,22 +89,29 @@ def mix_sources(docs: DataFrame, weights: list[float], max_repeats: int = 3,
     cut = _budget_cut(queued, max_repeats, slices)
     served = F.lit(0)
     for turn in range(max_repeats):
-        finish = (F.col("sent") + turn * F.col("source_size")) / F.col("target")
+        words = F.col("sent") + turn * F.col("source_size")
+        finish = words / F.col("target")
         in_time = F.lit(True) if cut is None else F.struct(
             finish.alias("finish"), "place", "row", F.lit(turn).alias("turn")) < F.struct(
             F.lit(cut["finish"]).alias("finish"), F.lit(cut["place"]).alias("place"),
             F.lit(cut["row"]).alias("row"), F.lit(cut["turn"]).alias("turn"))
-        served = served + F.when(in_time & (F.col("size") > 0) & (F.col("target") > 0), 1).otherwise(0)
+        served = served + F.when(in_time & _starts_in_time(words) & (F.col("size") > 0) & (F.col("target") > 0), 1) \
+                           .otherwise(0)
     return queued.select(F.col("id").alias(id_col), "size", "source_size", "target",
                          served.alias("times"))
 
 
+def _starts_in_time(words: Column) -> Column:
+    """Whether a turn, at whose end its source has sent ``words``, starts before the source's target."""
+    return words - F.col("size") < F.col("target")
+
+
 def _budget_cut(queued: DataFrame, max_repeats: int, slices: int):
     """The first turn in order of finish time that the total budget no longer pays for, or None."""
     turns = (queued.where("size > 0 and target > 0")
              .withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
              .withColumn("words", F.col("sent") + F.col("turn") * F.col("source_size"))
-             .where(F.col("words") - F.col("size") < F.col("target"))
+             .where(_starts_in_time(F.col("words")))
              .withColumn("finish", F.col("words") / F.col("target"))
              .withColumn("step", F.floor(F.least(F.col("finish"), F.lit(2.0)) * slices)))
     budget = queued.agg(F.sum("size")).first()[0] or 0
