@@ -3,8 +3,8 @@
 Tokens are the words of a text, A-Z lower-cased, and one end.
 
 The trie.  Level one lists the training tokens by hash, with their counts.  A
-node of level k stands for k tokens that occur ``MIN_COUNT`` times or more;
-its parent is the node of the first k - 1.  Each level holds the start of every
+node of level k stands for k tokens that follow each other in training, be it
+once; its parent is the node of the first k - 1.  Each level holds the start of every
 parent's range (monotone, so Elias-Fano coded), the children in each range in
 ascending order, and probabilities quantised to one byte.  A child is not named
 by its token but by its place among the successors of the shorter context,
@@ -47,7 +47,6 @@ from .common import bound_batches, text_slices
 from .decontaminate import split_words
 
 ORDER = 3
-MIN_COUNT = 2
 DISCOUNT = 0.75
 # Bytes of training text for which a level gets one more shard, which one task builds in memory.
 SHARD_BYTES = 25_000_000
@@ -190,10 +189,6 @@ def _climb(model: NgramModel, nodes: np.ndarray, starts: np.ndarray):
         nodes[at], places[at] = found[0][inverse], found[1][inverse]
 
 
-def _frequent(nodes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    return np.where(counts >= MIN_COUNT, nodes, -1)
-
-
 def _counted(shards: np.ndarray, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
     """One row per shard: the steps between its keys in ascending order, and their counts.
 
@@ -237,7 +232,7 @@ def _count_children(model: NgramModel, width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, 0, SLICE_BYTES):
             hashes, numbers, starts = _tokens(part.column(0))
-            nodes = _frequent(*_find_words(model.levels[0], hashes))[numbers]
+            nodes = _find_words(model.levels[0], hashes)[0][numbers]
             for _, pairs, inverse, found in _climb(model, nodes, starts):
                 if found is None:
                     n = np.bincount(inverse, minlength=len(pairs))
@@ -275,8 +270,7 @@ def _child_shard(width: int):
         whole = child == _TOTAL
         totals = np.ones(width)
         totals[parent[whole]] = n[whole]
-        kept = ~whole & (n >= MIN_COUNT)
-        parent, child, n = parent[kept], child[kept], n[kept]
+        parent, child, n = parent[~whole], child[~whole], n[~whole]
         p = (n - DISCOUNT) / totals[parent]
         rest = 1 - np.bincount(parent, weights=p, minlength=width)
         starts = np.concatenate([[0], np.cumsum(np.bincount(parent, minlength=width))])
@@ -328,7 +322,7 @@ def score(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", text_col:
             nodes, counts = _find_words(model.levels[0], hashes)
             single = ((counts + 1) / (model.tokens + model.kinds + 1))[numbers]
             p = single.copy()
-            for at, _, inverse, found in _climb(model, _frequent(nodes, counts)[numbers], starts):
+            for at, _, inverse, found in _climb(model, nodes[numbers], starts):
                 p[at] = found[2][inverse] + found[3][inverse] * p[at]
             sizes = np.diff(np.append(starts, len(numbers)))
             yield pa.RecordBatch.from_arrays(
