@@ -7,7 +7,9 @@ distinct line is indexed by its segments, with length and segment number, and
 probes the index of each length that a link allows with the few substrings that
 can line up.  Pairs that meet are verified by a banded bit-parallel edit distance.
 
-Lines shorter than ``min_chars`` are only compared for equality.  Linked lines
+Segments of lines shorter than ``min_chars`` say too little.  These lines are
+few once equal ones are merged, and meet by what is left of them after up to
+``max_edits`` deletions, which any two linked lines have in common.  Linked lines
 form a class; the first line of a class (smallest id, then line number) stays.
 A null text is one empty line.  Rows with a repeated id are separate rows with
 the same line numbers.  An empty table gives an empty result.
@@ -120,6 +122,22 @@ def _keyed(lines: DataFrame, max_edits: int, min_chars: int, *carried: str) -> t
     return probes, index.toDF(*[f"{c}_b" for c in index.columns])
 
 
+def _short_links(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """The links in which a line is shorter than ``min_chars``."""
+    left = F.array("line")
+    for _ in range(max_edits):  # place 0 deletes nothing
+        left = F.array_distinct(F.flatten(F.transform(left, lambda s: F.transform(
+            F.sequence(F.lit(0), F.length(s)),
+            lambda i: F.concat(F.substring(s, F.lit(1), i - 1), F.substring(s, i + 1, F.length(s)))))))
+    short = (lines.where(F.length("line") < min_chars + max_edits).select("h", "line").distinct()
+             .select("h", "line", F.explode(left).alias("key")))
+    pairs = (short.join(short.toDF("h_b", "line_b", "key"), "key")
+             .where((F.col("h") < F.col("h_b"))
+                    & (F.least(F.length("line"), F.length("line_b")) < min_chars))
+             .select("h", "line", "h_b", "line_b").distinct())
+    return pairs.where(within_edits("line", "line_b", max_edits)).select(F.col("h").alias("a"), F.col("h_b").alias("b"))
+
+
 def _small(rows: DataFrame) -> DataFrame:
     """``rows``, to be broadcast if there are few enough."""
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
@@ -146,7 +164,8 @@ def linked_lines(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     linked = ((probes["key"] == index["key_b"]) & within_edits("line", "line_b", max_edits)
               & F.expr("size > size_b or (size = size_b and h < h_b)"))
     return (probes.join(index.hint("shuffle_hash"), linked)
-            .select(F.col("h").alias("a"), F.col("h_b").alias("b")).distinct())
+            .select(F.col("h").alias("a"), F.col("h_b").alias("b")).distinct()
+            .unionByName(_short_links(lines, max_edits, min_chars)))
 
 
 def near_duplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20,

@@ -99,13 +99,23 @@ def test_linked_lines(spark, most):
     assert found == {frozenset(p) for p in itertools.combinations(lines, 2) if edits(*p) <= most}
 
 
+def test_linked_short_lines(spark):
+    rng = random.Random(8)
+    lines = sorted({"".join(rng.choice("abcdé") for _ in range(rng.randrange(13))) for _ in range(150)} | {""})
+    rows = spark.createDataFrame([(x,) for x in lines], "line string")
+    names = {r["h"]: r["line"] for r in rows.withColumn("h", F.xxhash64("line")).collect()}
+    found = [frozenset((names[r["a"]], names[r["b"]])) for r in line_dedup.linked_lines(rows, 2, 8).collect()]
+    assert len(found) == len(set(found))
+    assert set(found) == {frozenset(p) for p in itertools.combinations(lines, 2) if edits(*p) <= 2}
+
+
 def test_line_classes(spark):
     line = prose(random.Random(1), 12)
     docs = spark.createDataFrame([(1, f"{line}\nno"), (2, f"{line}s\n"), (3, None), (4, "on")], "doc_id long, text string")
     got = {(r["doc_id"], r["line_no"]): (r["class_id"], r["class_line"], r["links"], r["kept"])
            for r in line_dedup.near_duplicate_lines(docs).collect()}
-    assert got == {(1, 0): (1, 0, 1, True), (1, 1): (1, 1, 0, True), (2, 0): (1, 0, 1, False), (2, 1): (2, 1, 0, True),
-                   (3, 0): (2, 1, 0, False), (4, 0): (4, 0, 0, True)}
+    assert got == {(1, 0): (1, 0, 1, True), (1, 1): (1, 1, 2, True), (2, 0): (1, 0, 1, False), (2, 1): (1, 1, 2, False),
+                   (3, 0): (1, 1, 2, False), (4, 0): (1, 1, 2, False)}
 
 
 def test_empty_tables(docs):
