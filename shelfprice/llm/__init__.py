@@ -12,6 +12,9 @@ Each module holds one operator with its own interface:
 * ``pii``              personal data in text
 * ``url_filter``       URL rules and URL lists
 * ``mixing``           mixing sources to target weights
+* ``main_text``        the article of a web page
+* ``importance``       a draw of the documents most like a target corpus
+* ``divergence``       how the sources of a language differ in their terms
 
 ``queries`` applies each of them to a folder of tables.
 """

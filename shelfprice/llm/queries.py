@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from . import language_id, ngram_model, pii, secret_scan
 from .decontaminate import find_items
+from .divergence import audit_sources
 from .exact_dedup import duplicate_groups
+from .importance import resample
 from .language_id import LanguageModel
 from .line_dedup import near_duplicate_lines
+from .main_text import extract_main_text
 from .mixing import mix_sources
 from .simhash import near_duplicates
 from .spans import Kind, counted, written
@@ -19,6 +22,7 @@ SOURCE_WEIGHTS = [5, 2, 1]
 MAX_REPEATS = 3
 SHINGLE_WORDS = 4
 MAX_BITS = 4
+DRAWN_PERCENT = 5
 # Documents whose id's checksum leaves remainder HELD_OUT are kept for testing.
 HELD_OUT = 2
 LANGUAGE_FOLDS = 4
@@ -113,3 +117,19 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     model = ngram_model.train(docs.where(~held_out(MODEL_FOLDS)))
     return (ngram_model.score(docs, model).withColumn("held_out", held_out(MODEL_FOLDS))
             .withColumn("train_tokens", F.lit(model.tokens).cast("long")))
+
+
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: the text of its article and that text's length."""
+    return extract_main_text(read(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def benchmark_like_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how much its wording is like the benchmark's, and its rank among the drawn documents."""
+    drawn = resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"), DRAWN_PERCENT)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language and source: its distance to each other source, and the terms it uses more than its language."""
+    return audit_sources(read(spark, folder, "documents"))
