@@ -1,15 +1,16 @@
 """Audit of how the sources of a language differ in the terms they use.
 
 A corpus repeats its text between white space, its chunks, far more often than
-it has different ones.  So chunks are counted first, within each task: per
-language and source the occurrences and a few of the documents that hold the
-chunk.  The counts meet by chunk, each distinct chunk is cut into terms once
-in the whole job, and its terms take over its counts.
+it has different ones.  So each task counts the chunks of its documents, the
+counts meet by chunk, and each distinct chunk is cut into terms once in the
+whole job.
 
-A term counts once for a document that holds it in several chunks.  A term
-needs ``min_docs`` documents to be kept, so up to ``min_docs`` document
-numbers per chunk settle exactly whether it has them, and common words carry
-no long lists.
+A term is kept if enough documents of its language hold it.  Most terms are
+settled by the counts of their chunks: one chunk alone has enough documents,
+or all together have too few.  A second pass counts the occurrences, now only
+of chunks with terms that can be kept (a bit set of bounded size spares nearly
+all others the way to the join), and for the terms not settled yet it also
+gathers the documents, since one document may hold a term in several chunks.
 
 Shares are whole billionths, worked out exactly while a language has fewer
 than 9e13 terms.
@@ -18,6 +19,7 @@ than 9e13 terms.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,8 @@ from .common import ascii_lower, attach_groups, bound_batches, pin, text_slices
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 # Bytes of text whose chunks are counted together.
 SLICE_BYTES = 16_000_000
+# Size of the set of chunks that the second pass counts (8 MB).  A full set lets more chunks through to the join.
+BITS = 1 << 26
 # Cells of the table of terms by sources that is compared at a time.
 CELLS = 2_000_000
 
@@ -47,53 +51,94 @@ def _gathered(batches: Iterator[pa.RecordBatch], column: int, max_bytes: int) ->
         yield pa.concat_batches(held)
 
 
-def _chunk_counts(part: pa.RecordBatch, min_docs: int) -> pa.RecordBatch:
-    """Chunk, language, source, occurrences and up to ``min_docs`` documents, ordered by chunk."""
+def _chunk_counts(part: pa.RecordBatch, by: list[str]) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The use of each chunk by documents with equal ``by`` columns.
+
+    Gives the distinct chunks, and for each use the number of its chunk, the
+    place where its documents start, and then for all documents their row and
+    how often they hold the chunk.
+    """
     words = pc.ascii_split_whitespace(part.column("text"))
     codes = words.flatten().dictionary_encode()
-    lang, source = (part.column(name).dictionary_encode() for name in ("lang", "source"))
-    group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
+    group = np.zeros(part.num_rows, np.int64)
+    for name in by:
+        column = part.column(name).dictionary_encode()
+        group = group * len(column.dictionary) + column.indices.to_numpy()
     doc = np.repeat(np.arange(part.num_rows), pc.list_value_length(words).to_numpy())
-    # Per document, how often it holds each chunk.
     held, times = np.unique(doc * len(codes.dictionary) + codes.indices.to_numpy(), return_counts=True)
     doc, chunk = np.divmod(held, max(len(codes.dictionary), 1))
-    key = chunk * (len(lang.dictionary) * len(source.dictionary)) + group[doc]
+    key = chunk * (group.max(initial=0) + 1) + group[doc]
     order = np.argsort(key, kind="stable")
     starts = np.flatnonzero(np.diff(key[order], prepend=-1))
-    sizes = np.diff(starts, append=len(order))
-    first = np.arange(len(order)) - np.repeat(starts, sizes) < min_docs
-    numbers = part.column("row").to_numpy()[doc[order][first]]
-    ends = np.concatenate([[0], np.cumsum(np.minimum(sizes, min_docs))]).astype(np.int32)
-    heads = order[starts]
-    return pa.RecordBatch.from_arrays(
-        [codes.dictionary.take(pa.array(chunk[heads])), part.column("lang").take(pa.array(doc[heads])),
-         part.column("source").take(pa.array(doc[heads])),
-         pa.array(np.add.reduceat(times[order], starts) if len(starts) else times),
-         pa.ListArray.from_arrays(pa.array(ends), pa.array(numbers))],
-        ["chunk", "lang", "source", "n", "docs"])
+    return codes.dictionary, chunk[order][starts], starts, doc[order], times[order]
+
+
+def _chunk_terms(docs: DataFrame) -> DataFrame:
+    """Per distinct chunk, language and term in it: how often it holds the term, and its documents."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _gathered(batches, 1, SLICE_BYTES):
+            chunks, chunk, starts, doc, _ = _chunk_counts(part, ["lang"])
+            yield from _slices(pa.RecordBatch.from_arrays(
+                [chunks.take(pa.array(chunk)), part.column("lang").take(pa.array(doc[starts])),
+                 pa.array(np.diff(starts, append=len(doc)))], ["chunk", "lang", "docs"]))
+
+    counted = docs.select("lang", "text").mapInArrow(count, "chunk string, lang string, docs long")
+    # Dealt by chunk, both groupings need no further exchange.
+    per_chunk = (counted.repartition("chunk").groupBy("chunk", "lang").agg(F.sum("docs").alias("docs"))
+                 .groupBy("chunk").agg(F.collect_list(F.struct("lang", "docs")).alias("uses")))
+    terms = F.regexp_extract_all(ascii_lower(F.col("chunk")), F.lit(TERM), F.lit(0))
+    times = F.size(F.filter("terms", lambda t: t == F.col("term"))).cast("long")
+    return (per_chunk.withColumn("terms", terms).withColumn("term", F.explode(F.array_distinct("terms")))
+            .select("chunk", "term", times.alias("times"), F.inline("uses")))
+
+
+def _bit_set(chunks: DataFrame) -> np.ndarray:
+    """Bits at the checksums of all ``chunk`` values: ``BITS`` bits at most, however many chunks there are."""
+    bit = F.crc32(F.col("chunk").cast("binary")) % BITS
+    words = (chunks.select(bit.alias("bit")).groupBy(F.expr("bit div 8").alias("byte"))
+             .agg(F.bit_or(F.expr("shiftleft(1, cast(bit % 8 as int))")).alias("mask")).toPandas())
+    held = np.zeros(BITS // 8, np.uint8)
+    held[words["byte"].to_numpy(np.int64)] = words["mask"].to_numpy(np.int64)
+    return held
 
 
 def kept_terms(docs: DataFrame, min_docs: int) -> DataFrame:
     """Per language, source and term: its occurrences ``n``, for terms in ``min_docs`` documents of the language."""
+    written = pin(_chunk_terms(docs), "chunk-terms")
+    parts = written.withColumn("key", F.struct("lang", "term"))
+    able = (parts.groupBy("key").agg(F.sum("docs").alias("most"), F.max("docs").alias("least"), F.count("docs").alias("rows"))
+            .where(F.col("most") >= min_docs).select("key", (F.col("least") >= min_docs).alias("sure"), "rows"))
+    wanted = pin(attach_groups(parts.drop("docs"), able, "key", "rows", written.count()).drop("key", "rows"), "wanted-chunks")
+    shared = docs.sparkSession.sparkContext.broadcast((_bit_set(wanted), _bit_set(wanted.where("not sure"))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _gathered(batches, 3, SLICE_BYTES):
-            yield from _slices(_chunk_counts(part, min_docs))
+            chunks, chunk, starts, doc, times = _chunk_counts(part, ["lang", "source"])
+            bits = np.array([crc32(c) % BITS for c in chunks.cast(pa.binary()).to_pylist()], np.int64)
+            found, unsure = (((held[bits >> 3] >> (bits & 7).astype(np.uint8)) & 1).astype(bool)[chunk] for held in shared.value)
+            sizes = np.diff(starts, append=len(doc))
+            first = np.arange(len(doc)) - np.repeat(starts, sizes) < min_docs
+            sums = np.add.reduceat(times, starts) if len(starts) else times
+            ends = np.concatenate([[0], np.cumsum(np.where(unsure, np.minimum(sizes, min_docs), 0)[found])])
+            rows = part.column("row").to_numpy()[doc[first & np.repeat(unsure & found, sizes)]]
+            heads = pa.array(doc[starts][found])
+            yield from _slices(pa.RecordBatch.from_arrays(
+                [chunks.take(pa.array(chunk[found])), part.column("lang").take(heads), part.column("source").take(heads),
+                 pa.array(sums[found]), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(rows))],
+                ["chunk", "lang", "source", "n", "docs"]))
 
     counted = docs.select(F.monotonically_increasing_id().alias("row"), "lang", "source", "text").mapInArrow(
         count, "chunk string, lang string, source string, n long, docs array<long>")
-    # All that follows up to the terms is dealt by chunk, so it needs no further exchange.
-    per_group = counted.repartition("chunk").groupBy("chunk", "lang", "source").agg(
-        F.sum("n").alias("n"), F.slice(F.flatten(F.collect_list("docs")), 1, min_docs).alias("docs"))
-    per_chunk = per_group.groupBy("chunk").agg(F.collect_list(F.struct("lang", "source", "n", "docs")).alias("uses"))
-    terms = F.regexp_extract_all(ascii_lower(F.col("chunk")), F.lit(TERM), F.lit(0))
-    uses = (per_chunk.select(F.explode(terms).alias("term"), "uses").select("term", F.inline("uses"))
-            .select("term", "lang", "source", "n", F.posexplode("docs").alias("at", "doc")))
-    per_doc = uses.groupBy("lang", "source", "term", "doc").agg(F.sum(F.when(F.col("at") == 0, F.col("n"))).alias("n"))
-    per_source = per_doc.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.count("doc").alias("docs"))
-    return (per_source.groupBy("lang", "term")
+    # A settled term needs no documents; any other has its documents one by one, the first with the occurrences.
+    uses = counted.join(wanted, ["chunk", "lang"]).select(
+        "lang", "source", "term", "sure", (F.col("n") * F.col("times")).alias("n"),
+        F.posexplode(F.when(F.col("sure"), F.array(F.lit(None).cast("long"))).otherwise(F.col("docs"))).alias("at", "doc"))
+    per_doc = uses.groupBy("lang", "source", "term", "sure", "doc").agg(F.sum(F.when(F.col("at") == 0, F.col("n"))).alias("n"))
+    per_source = per_doc.groupBy("lang", "source", "term", "sure").agg(F.sum("n").alias("n"), F.count("doc").alias("docs"))
+    return (per_source.groupBy("lang", "term", "sure")
             .agg(F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("uses"))
-            .where(F.col("docs") >= min_docs).select("lang", "term", F.inline("uses")))
+            .where(F.col("sure") | (F.col("docs") >= min_docs)).select("lang", "term", F.inline("uses")))
 
 
 def _slices(batch: pa.RecordBatch, rows: int = 20_000) -> Iterator[pa.RecordBatch]:
