@@ -35,6 +35,15 @@ def cents(col: Column) -> Column:
     return F.round(col * 100).cast("bigint")
 
 
+# Places to which ``exact_units`` takes an amount.
+UNIT_PLACES = 12
+
+
+def exact_units(col: Column) -> Column:
+    """An amount as a whole number of 10**-12, from its shortest decimal text; sums of it are exact."""
+    return (col.cast(f"decimal(22,{UNIT_PLACES})") * F.lit(10 ** UNIT_PLACES).cast("decimal(13,0)")).cast(WIDE)
+
+
 def floor_div(num: Column, den: Column) -> Column:
     """Exact floor of ``num / den`` for integer-valued decimals and ``den > 0``."""
     n = num.cast(WIDE)

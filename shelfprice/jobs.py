@@ -23,6 +23,7 @@ from .operators import cards as C
 from .operators import marts as M
 from .operators import observations as O
 from .operators import pages as P
+from .operators import price_moves as PM
 from .operators import reports as R
 from .operators import runs as RU
 from .plans import daily as DAILY
@@ -189,6 +190,11 @@ def admission_funnel(spark, tables_dir):
     return A.admission_funnel(_cards(spark, tables_dir), TB.brands(spark, tables_dir), CAP)
 
 
+def search_term_yield(spark, tables_dir):
+    """What each search term finds at each retailer, and what only it finds."""
+    return A.search_term_yield(_cards(spark, tables_dir), TB.brands(spark, tables_dir))
+
+
 def attach_retailer(spark, tables_dir):
     """Market and currency of every feed card's retailer."""
     feed = TB.card_feed(spark, tables_dir).select(*CARD_KEYS, "retailer")
@@ -218,12 +224,9 @@ def extract_cards(spark, tables_dir):
 
 
 def page_failures(spark, tables_dir):
-    """One failure observation per page that could not be fetched or read."""
-    pages = TB.captured_pages(spark, tables_dir)
-    failed = O.failure_status(F.col("http_status"), F.col("error_type"), F.col("html").isNotNull())
-    pages = P.with_body_hash(pages.filter(failed.isNotNull())).drop("html")
-    kept = P.first_delivery(pages.withColumn("has_body", F.col("body_hash").isNotNull()))
-    return O.page_failures(kept, TB.retailers(spark, tables_dir)).select(*O.FAILURE_COLUMNS)
+    """One failure observation per page that could not be fetched, read or parsed."""
+    return O.page_failures(P.checked_pages(TB.captured_pages(spark, tables_dir)),
+                           TB.retailers(spark, tables_dir)).select(*O.FAILURE_COLUMNS)
 
 
 def page_load(spark, tables_dir):
@@ -386,6 +389,31 @@ def retailer_price_gap(spark, tables_dir):
     return AN.retailer_price_gap(_history(spark, tables_dir))
 
 
+def spread_history(spark, tables_dir):
+    """The sugar-tax spread of every format as it stood at the end of each day."""
+    return PM.spread_history(_history(spark, tables_dir))
+
+
+def price_followers(spark, tables_dir):
+    """How often each retailer's price moves are followed by each rival within a week."""
+    return PM.price_followers(_history(spark, tables_dir))
+
+
+def promotion_price_check(spark, tables_dir):
+    """Whether a promotion's price is above the lowest of the 30 days before it."""
+    return PM.promotion_price_check(_history(spark, tables_dir))
+
+
+def absent_products(spark, tables_dir):
+    """Products missing from their retailer's recent observed days."""
+    return PM.absent_products(_history(spark, tables_dir))
+
+
+def multipack_saving(spark, tables_dir):
+    """How much less multipacks cost per litre than single units."""
+    return PM.multipack_saving(_history(spark, tables_dir))
+
+
 def unit_price_quantiles(spark, tables_dir):
     """Approximate median and 90th percentile price per litre per format and class."""
     return AN.unit_price_quantiles(_history(spark, tables_dir))

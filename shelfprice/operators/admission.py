@@ -223,3 +223,25 @@ def admission_funnel(cards: DataFrame, brands: DataFrame, cap: int | None = DEFA
                     F.coalesce(F.col("distinct_eligible"), zero).cast("bigint").alias("distinct_eligible"),
                     F.coalesce(F.col("admitted"), zero).cast("bigint").alias("admitted"))
             .withColumn("capped", F.col("distinct_eligible") - F.col("admitted")))
+
+
+def search_term_yield(cards: DataFrame, brands: DataFrame) -> DataFrame:
+    """Per retailer and search term: its runs, the products it finds, and those that no other term finds.
+
+    A find is a product with an eligible card under the term in one run,
+    however many cards it has there.  The terms that find a product in a run
+    are compared within that product's few rows.
+    """
+    eligible = F.col("branded") & F.col("base_price").isNotNull()
+    finds = (with_brand_flag(cards, brands)
+             .groupBy("retailer", "query", "run_id", F.when(eligible, F.col("sku")).alias("sku"))
+             .agg(F.count(F.lit(1)).alias("_cards")))
+    in_run = Window.partitionBy("run_id", "sku")
+    alone = F.min("query").over(in_run) == F.max("query").over(in_run)
+    # Rows without an eligible card have no product and would all share one window, so they go around it.
+    found = finds.filter(F.col("sku").isNotNull()).withColumn("_alone", alone)
+    others = finds.filter(F.col("sku").isNull()).withColumn("_alone", F.lit(False))
+    return (found.unionByName(others).groupBy("retailer", "query")
+            .agg(F.count_distinct("run_id").alias("runs"), F.count("sku").alias("finds"),
+                 F.count_if("_alone").alias("only_here"))
+            .withColumn("only_share", F.try_divide("only_here", "finds")))

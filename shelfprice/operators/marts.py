@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.numeric import WIDE, cents, mean_from_cents, round_ratio_half_away
+from ..functions.numeric import (UNIT_PLACES, WIDE, cents, exact_units, mean_from_cents,
+                                 round_ratio_half_away)
 from ..functions.timefn import utc_date
 
 FORMAT_KEYS = ["pack", "container", "pack_count"]
@@ -134,15 +135,15 @@ def _two_place_mean(col):
 
 
 def format_sums(comparable: DataFrame, keys: list[str], *extra: Column) -> DataFrame:
-    """Per format: cents sums and counts of full and zero unit prices, plus row count.
+    """Per format: exact sums and counts of full and zero unit prices, plus row count.
 
     ``extra`` aggregate columns are computed in the same pass.
     """
     full = F.when(F.col("sugar_class") == "full", F.col("unit_price"))
     zero = F.when(F.col("sugar_class") == "zero", F.col("unit_price"))
     return comparable.groupBy(*keys).agg(
-        F.sum(cents(full)).alias("_full_cents"), F.count(full).alias("_full_n"),
-        F.sum(cents(zero)).alias("_zero_cents"), F.count(zero).alias("_zero_n"),
+        F.sum(exact_units(full)).alias("_full_sum"), F.count(full).alias("_full_n"),
+        F.sum(exact_units(zero)).alias("_zero_sum"), F.count(zero).alias("_zero_n"),
         _two_place_mean(full).alias("full_mean"), _two_place_mean(zero).alias("zero_mean"),
         F.count(F.lit(1)).alias("_rows"), *extra)
 
@@ -156,22 +157,25 @@ def paired_formats(formats: DataFrame) -> DataFrame:
     return formats.filter(F.col("full_mean").isNotNull() & F.col("zero_mean").isNotNull())
 
 
+def mean_figures(sum_a: Column, n_a: Column, sum_b: Column, n_b: Column) -> tuple[Column, Column, Column, Column]:
+    """Two means, their difference (2 places) and the difference in percent of the second (1 place).
+
+    The sums are those of ``exact_units``.  Every figure comes from the exact
+    means and rounds halves away from zero; the percentage of a zero mean is NULL.
+    """
+    a, b, n, m = (c.cast(WIDE) for c in (sum_a, sum_b, n_a, n_b))
+    difference = a * m - b * n
+    per_cent = F.lit(10 ** (UNIT_PLACES - 2)).cast(WIDE)
+    places = [round_ratio_half_away(num, den * per_cent).cast("double") / 100
+              for num, den in ((a, n), (b, m), (difference, n * m))]
+    return *places, F.when(b != 0, round_ratio_half_away(difference * 1000, n * b).cast("double") / 10)
+
+
 def spread_from_sums(sums: DataFrame, keys: list[str]) -> DataFrame:
-    """Rounded spread figures from exact cents sums, halves away from zero."""
-    sf, nf = F.col("_full_cents").cast(WIDE), F.col("_full_n").cast(WIDE)
-    sz, nz = F.col("_zero_cents").cast(WIDE), F.col("_zero_n").cast(WIDE)
-    diff_num = sf * nz - sz * nf          # (full - zero) in cents = diff_num / (nf * nz)
-    full_c = round_ratio_half_away(sf, nf)
-    zero_c = round_ratio_half_away(sz, nz)
-    spread_c = round_ratio_half_away(diff_num, nf * nz)
-    pct_tenths = round_ratio_half_away(diff_num * 1000, nf * sz)
+    """Rounded spread figures of the formats with full and zero prices."""
+    figures = mean_figures(*[F.col(c) for c in ("_full_sum", "_full_n", "_zero_sum", "_zero_n")])
     paired = sums.filter((F.col("_full_n") > 0) & (F.col("_zero_n") > 0))
-    return paired.select(
-        *keys,
-        (full_c.cast("double") / 100).alias("full_per_litre"),
-        (zero_c.cast("double") / 100).alias("zero_per_litre"),
-        (spread_c.cast("double") / 100).alias("spread_per_litre"),
-        F.when(sz != 0, pct_tenths.cast("double") / 10).alias("spread_pct"))
+    return paired.select(*keys, *[f.alias(n) for f, n in zip(figures, SPREAD_COLUMNS[3:])])
 
 
 def sugar_tax_spread(history: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:

@@ -34,6 +34,11 @@ def first_delivery(pages: DataFrame, keys=REPEAT_KEYS) -> DataFrame:
     return pages.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).drop("_copy")
 
 
+def checked_pages(pages: DataFrame) -> DataFrame:
+    """The first delivery of every page, with what parsing its body gave."""
+    return first_delivery(page_rows(parse_pages(pages)))
+
+
 class ParsedPages:
     """The pages of one input, each body parsed once and the result kept for reuse."""
 
