@@ -205,7 +205,6 @@ def resample(docs: DataFrame, target: DataFrame, percent: int, min_words: int =
         equal = equal & (F.col(column) == cut)
         tied, left = tied.where(F.col(column) == cut), left - below
     drawn = drawn | equal
-    ranked = number_rows(keyed.where(drawn), [F.col(c) for c in order], "rank")
+    ranked = number_rows(keyed.where(drawn), [F.col(c) for c in order], "rank", as_type="long")
     rest = keyed.where(~drawn).withColumn("rank", F.lit(None))
-    return (ranked.withColumn("rank", F.col("rank").cast("long")).unionByName(rest)
-            .drop(*order))
+    return ranked.unionByName(rest).drop(*order)
