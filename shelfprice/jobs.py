@@ -31,6 +31,7 @@ from .plans import reports as REPORTS
 from .session import work_dir
 from .sources import history as H
 from .sources import marts as MS
+from .sources import rebuild as RB
 from .sources import tables as TB
 
 CARD_KEYS = C.CARD_KEYS
@@ -514,6 +515,15 @@ def report_refresh(spark, tables_dir):
     return REPORTS.report_refresh(spark, _history(spark, tables_dir), out)
 
 
+def history_rebuild(spark, tables_dir):
+    """Rebuilds the stored history under the current name rules; the rows that remain, with their copies."""
+    root = work_dir(spark, "rebuilt-history")
+    RB.rebuild_history(spark, _stored(spark, tables_dir), root)
+    return RB.read_rebuilt(spark, root).select(
+        "scraped_at", "retailer", "product_id", "run_id", "title", "base_price", "sugar_class", "variant",
+        "is_flavoured", "container", "pack", "pack_count", "total_litres", "unit_price", "copies")
+
+
 def feed_to_history(spark, tables_dir):
     """Admits feed cards and stores them run by run; the rows stored."""
     store = work_dir(spark, "history")

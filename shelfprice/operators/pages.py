@@ -42,8 +42,9 @@ def checked_pages(pages: DataFrame) -> DataFrame:
 class ParsedPages:
     """The pages of one input, each body parsed once and the result kept for reuse."""
 
-    def __init__(self, pages: DataFrame):
-        self.parsed = parse_pages(pages).persist()
+    def __init__(self, pages: DataFrame | None = None, parsed: DataFrame | None = None):
+        """From captured pages, or from parse results that are stored already and need no cache."""
+        self.parsed = parse_pages(pages).persist() if parsed is None else parsed
         self.pages = page_rows(self.parsed)
         self.kept_pages = first_delivery(self.pages)
         self.raw_cards = card_rows(self.parsed)

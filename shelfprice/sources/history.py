@@ -9,7 +9,7 @@ of the history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +23,9 @@ PARTITION_COLUMNS = ["obs_date", "batch_id"]
 # write tasks (salted by run), one with fewer is written by one task.
 ROWS_PER_FILE = 1_000_000
 
-LEDGER_SCHEMA = "run_id bigint, batch_id string"
+WRITE_ID = "[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+# A run counts with its newest generation; ``digest`` stands for the rows it has there.
+LEDGER_SCHEMA = "run_id bigint, generation int, digest string, batch_id string"
 STORED_SCHEMA = T.StructType([T.StructField(n, t) for n, t in TYPED_HISTORY_FIELDS] +
                              [T.StructField("obs_date", T.DateType()), T.StructField("batch_id", T.StringType())])
 
@@ -120,12 +122,23 @@ def batch_label(rows: DataFrame) -> str:
     return f"{RUN_BATCH}{agg['n']}-{digest:016x}"
 
 
-def stored_runs(spark: SparkSession, path: str) -> DataFrame:
-    """Runs stored through ``store_runs`` and the batch that holds each (one row per run)."""
+def _ledger(spark: SparkSession, path: str) -> DataFrame:
+    """Every run ever stored with each of its generations; ``in_force`` marks the newest one."""
     ledger = ledger_path(path)
     if not path_exists(spark, ledger):
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
+        return spark.createDataFrame([], f"{LEDGER_SCHEMA}, in_force boolean")
+    rows = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).fillna(0, ["generation"])
+    return rows.withColumn("in_force", F.col("generation") == F.max("generation").over(Window.partitionBy("run_id")))
+
+
+def stored_runs(spark: SparkSession, path: str) -> DataFrame:
+    """Runs stored through ``store_runs`` or ``replace_runs``: the batch and generation in force (one row per run)."""
+    return _ledger(spark, path).filter("in_force").drop("in_force")
+
+
+def replaced_runs(spark: SparkSession, path: str) -> DataFrame:
+    """Run and batch of every stored generation that a newer one has replaced."""
+    return _ledger(spark, path).filter("not in_force").select("run_id", "batch_id")
 
 
 def late_path(path: str) -> str:
@@ -144,23 +157,67 @@ def store_runs(spark: SparkSession, rows: DataFrame, path: str) -> int:
     ledger lists them.  Readers skip unlisted batches, so a crash in between
     leaves nothing behind that counts, whatever the retry stores.
     """
-    known = stored_runs(spark, path)
+    known = stored_runs(spark, path).select("run_id")
     ok = ok_for_storage(rows).persist()
     fresh = ok.join(known, "run_id", "left_anti").persist()
     n = fresh.count()
     if n < ok.count():
-        _set_aside(spark, ok.join(known.select("run_id"), "run_id", "left_semi"), path)
+        _set_aside(spark, ok.join(known, "run_id", "left_semi"), path)
     if n:
         label = batch_label(fresh)
         write_history(fresh, path, label)
-        runs = fresh.select("run_id").distinct().withColumn("batch_id", F.lit(label))
-        (runs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(ledger_path(path)))
+        _list_runs(fresh.select("run_id", F.lit(1).alias("generation"), F.lit(None).cast("string").alias("digest"))
+                   .distinct(), path, label)
     fresh.unpersist()
     ok.unpersist()
     return n
 
 
+def _list_runs(runs: DataFrame, path: str, batch_id: str) -> None:
+    """Let a batch count: the ledger names it for these runs from now on."""
+    (runs.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(ledger_path(path)))
+
+
+def replace_runs(spark: SparkSession, rows: DataFrame, runs: DataFrame, path: str) -> int:
+    """Let the history hold exactly the OK rows in ``rows`` for each of the ``runs``; returns the runs changed.
+
+    Runs whose rows are as stored are left alone, so a repeated call writes
+    nothing.  The others are written whole as a new batch, which takes effect
+    for all of them at once when the ledger lists it: until then, and after a
+    crash, readers see the old rows.  Rows of other runs are never touched.
+    """
+    typed = typed_history(ok_for_storage(rows))
+    digests = typed.groupBy("run_id").agg(F.concat_ws(
+        "-", F.count(F.lit(1)), *[F.bit_xor(F.xxhash64(*typed.columns, F.lit(k))) for k in range(2)]).alias("digest"))
+    held = stored_runs(spark, path).select("run_id", "generation", F.coalesce("digest", F.lit("")).alias("held"))
+    changed = (runs.select("run_id").distinct().join(digests, "run_id", "left").join(held, "run_id", "left")
+               .filter(~F.coalesce("digest", F.lit("none")).eqNullSafe(F.coalesce("held", F.lit("none"))))
+               .select("run_id", (F.coalesce("generation", F.lit(0)) + 1).alias("generation"),
+                       F.coalesce("digest", F.lit("none")).alias("digest"))).persist()
+    n, mark = changed.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("run_id", "generation", "digest"))).first()
+    if n:
+        label = f"{RUN_BATCH}{n}-{mark & 0xFFFFFFFFFFFFFFFF:016x}"
+        write_history(typed.join(changed.select("run_id"), "run_id", "left_semi"), path, label)
+        _list_runs(changed, path, label)
+    changed.unpersist()
+    return n
+
+
+def compare_runs(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per run and product in either history: its price in both, and whether it was added, removed or changed."""
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        fields = [c for c in TYPED_HISTORY_COLUMNS if c not in ("run_id", "product_id")]
+        return rows.select("run_id", "product_id", F.struct(*fields).alias(name))
+
+    first, final = F.col("first"), F.col("final")
+    change = (F.when(first.isNull(), "added").when(final.isNull(), "removed")
+              .when(first.eqNullSafe(final), "same").otherwise("changed"))
+    return (side(before, "first").join(side(after, "final"), ["run_id", "product_id"], "full")
+            .select("run_id", "product_id", first["base_price"].alias("first_price"),
+                    final["base_price"].alias("final_price"), change.alias("change")))
+
+
 def _set_aside(spark: SparkSession, again: DataFrame, path: str) -> None:
     """Keep the rows of stored runs whose product the stored run lacks."""
     held = stored_rows(spark, path).select("run_id", "product_id").distinct()
@@ -171,13 +228,24 @@ def _set_aside(spark: SparkSession, again: DataFrame, path: str) -> None:
 
 
 def stored_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The stored rows (typed) with their date and batch, empty when nothing is stored yet."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], STORED_SCHEMA)
-    rows = spark.read.schema(STORED_SCHEMA).option("basePath", path).parquet(path)
-    listed = stored_runs(spark, path).select("batch_id").distinct().withColumn("_listed", F.lit(True))
+    """The rows that count (typed) with their date, batch and write, empty when nothing is stored yet."""
+    rows = written_rows(spark, path)
+    listed = _ledger(spark, path).select("batch_id").distinct().withColumn("_listed", F.lit(True))
     return (rows.join(listed, "batch_id", "left")
-            .filter(~F.col("batch_id").startswith(RUN_BATCH) | F.col("_listed")).drop("_listed"))
+            .filter(~F.col("batch_id").startswith(RUN_BATCH) | F.col("_listed")).drop("_listed")
+            .join(replaced_runs(spark, path), ["run_id", "batch_id"], "left_anti"))
+
+
+def written_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Every row in the store's files, also of batches that no longer count or do not count yet.
+
+    ``write`` is the id of the write that made the row's file, which Spark
+    puts in the names of all files of a write.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], STORED_SCHEMA).withColumn("write", F.lit(""))
+    return (spark.read.schema(STORED_SCHEMA).option("basePath", path).parquet(path)
+            .withColumn("write", F.regexp_extract("_metadata.file_name", WRITE_ID, 0)))
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:

@@ -79,3 +79,52 @@ def test_store_without_rows_reads_as_empty_table(spark, tmp_path):
 def test_text_node_with_a_bare_less_than_sign_stays_whole():
     page = ('<div data-testid="ProductCardWrapper-1"><p aria-hidden="true"> Fizz < 2 L can <b> new </b></p></div>')
     assert parse_cards(page)[0][2] == "Fizz < 2 L cannew"
+
+
+def marts_equal_recompute(spark, path, marts):
+    refresh_marts(spark, path, marts)
+    for name, want in MS.compute_marts(H.read_history(spark, path)).items():
+        got = MS.load_mart(spark, marts, name)
+        assert_same_rows(got.collect(), want.select(*got.columns).collect(), name)
+
+
+def test_marts_follow_a_second_append_under_the_same_batch_id(spark, tmp_path):
+    path, marts = str(tmp_path / "history"), str(tmp_path / "marts")
+    for product in ("a", "b"):
+        H.append_history(observations(spark, (1, product, DAY)), path, "import")
+        marts_equal_recompute(spark, path, marts)
+    H.write_history(observations(spark, (1, "c", DAY)), path, "import")  # takes the place of both
+    marts_equal_recompute(spark, path, marts)
+
+
+def test_replaced_run_takes_effect_as_a_whole(spark, tmp_path):
+    path, marts = str(tmp_path / "history"), str(tmp_path / "marts")
+    runs = spark.createDataFrame([(1,), (2,), (3,)], "run_id bigint")
+    later = DAY + dt.timedelta(days=1)
+    first = observations(spark, (1, "a", later), (1, "b", later), (2, "a", DAY))
+    assert H.replace_runs(spark, first, runs, path) == 2
+    marts_equal_recompute(spark, path, marts)
+    assert H.replace_runs(spark, first, runs, path) == 0
+    untouched = H.stored_rows(spark, path).filter("run_id = 2").select("write").first()
+    assert H.replace_runs(spark, observations(spark, (1, "c", later), (2, "a", DAY)), runs, path) == 1
+    assert stored(spark, path) == [(1, "c"), (2, "a")]
+    assert H.stored_rows(spark, path).filter("run_id = 2").select("write").first() == untouched
+    marts_equal_recompute(spark, path, marts)
+    assert H.replace_runs(spark, first.filter("run_id = 2"), runs, path) == 1  # nothing is left of run 1
+    assert stored(spark, path) == [(2, "a")]
+    marts_equal_recompute(spark, path, marts)
+    assert H.replace_runs(spark, first, runs, path) == 1
+    assert stored(spark, path) == [(1, "a"), (1, "b"), (2, "a")]
+
+
+def test_replacement_without_its_ledger_entry_does_not_count(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "history")
+    runs = spark.createDataFrame([(1,)], "run_id bigint")
+    H.replace_runs(spark, observations(spark, (1, "a", DAY)), runs, path)
+    second = observations(spark, (1, "b", DAY))
+    with monkeypatch.context() as crash:
+        crash.setattr(H, "_list_runs", lambda *args: None)
+        H.replace_runs(spark, second, runs, path)
+    assert stored(spark, path) == [(1, "a")]
+    H.replace_runs(spark, second, runs, path)
+    assert stored(spark, path) == [(1, "b")]
