@@ -8,13 +8,12 @@ code as the daily batch run:
   (``process_pages``), then folds the stored batch into the mart state
   (``MartState``): merged latest and comparable tables and the trend days the
   batch touched, so a batch never rescans the whole history.
-  Storing skips runs already stored, and a batch counts only once the ledger
-  lists its runs, so a replayed batch or a restart after a crash never stores
-  a run twice.  Rows that a stored run gains later are set aside beside the
-  history.  A run must land whole in one file, which the file
-  source never splits across batches; runs that land late are simply
-  processed when they arrive: the merges rank by time, whatever the order
-  of arrival, and a late day's trend rows are recomputed when it arrives.
+  A run may arrive in several batches: each one admits the run anew with all
+  of its pages so far and replaces its stored rows as a whole.  A batch counts
+  only once the ledger lists its runs, and a replayed batch or a restart after
+  a crash gives the same rows again.  Runs that land late are simply processed
+  when they arrive: the merges rank by time, whatever the order of arrival,
+  and a late day's trend rows are recomputed when it arrives.
 * ``capture_health`` keeps running page counts per retailer and day with
   Spark's own streaming state: repeated deliveries are removed by
   ``dropDuplicates`` on the page fingerprint, and the counts are a streaming
