@@ -26,7 +26,9 @@ from .operators import pages as P
 from .operators import price_moves as PM
 from .operators import reports as R
 from .operators import runs as RU
+from .operators import shelf as SH
 from .plans import daily as DAILY
+from .plans import release as REL
 from .plans import reports as REPORTS
 from .session import work_dir
 from .sources import history as H
@@ -415,6 +417,26 @@ def multipack_saving(spark, tables_dir):
     return PM.multipack_saving(_history(spark, tables_dir))
 
 
+def hero_packs(spark, tables_dir):
+    """Formats in which a retailer sells a brand's full and zero drinks at the same price."""
+    return PM.hero_packs(_history(spark, tables_dir))
+
+
+def price_mix(spark, tables_dir):
+    """Each retailer's monthly change in mean price per litre, split into price and range."""
+    return PM.price_mix(_history(spark, tables_dir))
+
+
+def share_of_shelf(spark, tables_dir):
+    """Each brand's share of a retailer's search results, month by month."""
+    return SH.share_of_shelf(_cards(spark, tables_dir))
+
+
+def extraction_drift(spark, tables_dir):
+    """Card fields that go missing more often than usual, per retailer and day."""
+    return SH.extraction_drift(_enriched(spark, tables_dir))
+
+
 def unit_price_quantiles(spark, tables_dir):
     """Approximate median and 90th percentile price per litre per format and class."""
     return AN.unit_price_quantiles(_history(spark, tables_dir))
@@ -524,6 +546,13 @@ def history_rebuild(spark, tables_dir):
         "is_flavoured", "container", "pack", "pack_count", "total_litres", "unit_price", "copies")
 
 
+def open_data_release(spark, tables_dir):
+    """Writes the admitted observations as open data, with their source and without the retailers' texts."""
+    path = work_dir(spark, "open-data")
+    REL.open_data(_parsed(spark, tables_dir), TB.brands(spark, tables_dir), TB.retailers(spark, tables_dir), CAP).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def feed_to_history(spark, tables_dir):
     """Admits feed cards and stores them run by run; the rows stored."""
     store = work_dir(spark, "history")

@@ -127,7 +127,9 @@ def _admissible(eligible: DataFrame, cap: int, payload: list[str]) -> DataFrame:
               .select("run_id", "query_idx", "sku", "_f", F.explode(F.array_repeat(
                   F.lit(True), F.when(no_sku, F.col("_n")).otherwise(F.lit(1)).cast("int"))).alias("_one")))
     per_run = Window.partitionBy("run_id")
-    pages = (firsts.groupBy("run_id", "query_idx").agg(F.count(F.lit(1)).alias("_cards"))
+    # Counted on the cards as they come: this reads two columns of them, and counting
+    # repeats of cards without a page number only loosens the cut.
+    pages = (eligible.groupBy("run_id", "query_idx").agg(F.count(F.lit(1)).alias("_cards"))
              .withColumn("_n0", F.coalesce(F.sum(F.when(F.col("query_idx").isNull(), F.col("_cards")))
                                            .over(per_run), F.lit(0)))
              .withColumn("_p", F.dense_rank().over(per_run.orderBy(F.col("query_idx").asc_nulls_last())))

@@ -58,14 +58,15 @@ def search_urls(retailers: DataFrame, terms: DataFrame) -> DataFrame:
                         search_url(F.col("search_url"), F.col("rsid"), F.col("_t.query")).alias("url"))
 
 
-def observations(admitted: DataFrame, retailers: DataFrame) -> DataFrame:
+def observations(admitted: DataFrame, retailers: DataFrame,
+                 keep: tuple[str, ...] = ("query_idx", "card_pos")) -> DataFrame:
     """One observation per admitted card (run_id, sku plus ``CARD_PAYLOAD`` columns).
 
-    The admitted card's ``query_idx`` and ``card_pos`` are kept when present,
-    as the run's admission order.
+    The ``keep`` columns of the admitted card stay when present: by default
+    those that give the run's admission order.
     """
     enriched = enrich(admitted)
-    order = [c for c in ("query_idx", "card_pos") if c in admitted.columns]
+    order = [c for c in keep if c in admitted.columns]
     rows = enriched.select(*order,
         "run_id",
         F.col("sku").alias("product_id"),

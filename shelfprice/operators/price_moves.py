@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.numeric import exact_units, round_ratio_half_away
+from ..functions.numeric import UNIT_PLACES, WIDE, exact_units, round_ratio_half_away
 from ..functions.timefn import utc_date
 from .common import one_row_join
 from .marts import (COMPARABLE_COLUMNS, FORMAT_KEYS, comparable_rows, core_products, format_sums, mean_figures,
@@ -152,3 +152,66 @@ def multipack_saving(history: DataFrame) -> DataFrame:
     multi_l, single_l, _, dearer = mean_figures(*[F.col(c) for c in ("_sum", "_n", "_single._sum", "_single._n")])
     return paired.select(*keys, "pack_count", multi_l.alias("multi_per_litre"), single_l.alias("single_per_litre"),
                          (F.lit(0.0) - dearer).alias("saving_pct"))
+
+
+def hero_packs(history: DataFrame) -> DataFrame:
+    """Per retailer, brand and format: on how many days the cheapest full and zero drinks cost the same per litre.
+
+    Only days with both count.  A run of matched days ends at a counted day
+    without a match, so numbering the days by the misses before them puts each
+    run in a group of its own.
+    """
+    branded = core_products(history).filter(F.col("spread_ready") & ~F.col("brand").isin("", "Unknown"))
+    closes = newest_per_product(_dated(branded), keys=(*PRODUCT, "date"), needed=FORMAT_KEYS + ["sugar_class", "brand"])
+    group = ["retailer", F.lower("brand").alias("brand"), *FORMAT_KEYS]
+    keys = ["retailer", "brand", *FORMAT_KEYS]
+    lowest = [F.min(F.when(F.col("sugar_class") == c, F.col("unit_price"))).alias(c) for c in ("full", "zero")]
+    days = (closes.select(*group, "date", "sugar_class", "unit_price").groupBy(*keys, "date").agg(*lowest)
+            .filter(F.col("full").isNotNull() & F.col("zero").isNotNull())
+            .select(*keys, "date", (F.col("full") == F.col("zero")).alias("matched")))
+    so_far = Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = (days.withColumn("_run", F.count_if(~F.col("matched")).over(so_far)).groupBy(*keys, "_run")
+            .agg(F.count(F.lit(1)).alias("_days"), F.count_if("matched").alias("_matched"),
+                 F.max(F.struct("date", "matched")).alias("_last")))
+    return (runs.groupBy(*keys).agg(
+        F.sum("_days").alias("days"), F.sum("_matched").alias("matched_days"),
+        F.max("_matched").alias("longest_match"), F.max("_last").alias("_last"))
+        .select(*keys, "days", "matched_days", (F.col("matched_days") / F.col("days")).alias("share"),
+                "longest_match", F.col("_last.matched").alias("matched_now")))
+
+
+def price_mix(history: DataFrame) -> DataFrame:
+    """Per retailer and month: how the mean price per litre changed, by price and by range.
+
+    A month is compared with the retailer's previous month that has prices.
+    Products priced in both give the price effect; what is left of the change
+    comes from products that joined or left.  All amounts are exact until they
+    are rounded to 4 places.
+    """
+    priced = _dated(core_products(history).filter(F.col("spread_ready"))).withColumn("month", F.trunc("date", "month").cast("date"))
+    closes = newest_per_product(priced, keys=(*PRODUCT, "month"), needed=[]).select(
+        *PRODUCT, "month", exact_units(F.col("unit_price")).alias("_price"))
+    product = Window.partitionBy(*PRODUCT).orderBy("month")
+    moved = closes.select("retailer", "month", "_price", F.lag("month").over(product).alias("_seen"),
+                          (F.col("_price") - F.lag("_price").over(product)).alias("_move"))
+    sums = moved.groupBy("retailer", "month", "_seen").agg(
+        F.sum("_price").alias("_sum"), F.count(F.lit(1)).alias("_n"), F.sum("_move").alias("_move"))
+    # The rest works on a few rows per retailer and month.
+    earlier = (Window.partitionBy("retailer").orderBy(F.unix_date("month")).rangeBetween(Window.unboundedPreceding, -1))
+    both = F.col("_seen") == F.col("previous_month")
+    months = (sums.withColumn("previous_month", F.max("month").over(earlier)).groupBy("retailer", "month", "previous_month")
+              .agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"), F.sum(F.when(both, F.col("_move"))).alias("_move"),
+                   F.coalesce(F.sum(F.when(both, F.col("_n"))), F.lit(0)).alias("kept")))
+    by_month = Window.partitionBy("retailer").orderBy("month")
+    paired = (months.withColumns({"_old": F.lag("_sum").over(by_month), "_m": F.lag("_n").over(by_month)})
+              .filter(F.col("previous_month").isNotNull()))
+    new, n, old, m, move, kept = (F.col(c).cast(WIDE) for c in ("_sum", "_n", "_old", "_m", "_move", "kept"))
+    change = new * m - old * n
+
+    def amount(num, den, name):
+        rounded = round_ratio_half_away(num, den * F.lit(10 ** (UNIT_PLACES - 4)).cast(WIDE))
+        return (rounded.cast("double") / 10_000).alias(name)
+
+    return paired.select(
+        "retailer", "month", "previous_month", "kept", amount(new, n, "mean_price"), amount(change, n * m, "change"),
+        amount(move, kept, "price_effect"), amount(change * kept - move * n * m, n * m * kept, "mix_effect"))
