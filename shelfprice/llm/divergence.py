@@ -31,7 +31,7 @@ from .common import ascii_lower, attach_groups, bound_batches, pin, text_slices
 
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 # Bytes of text whose chunks are counted together.
-SLICE_BYTES = 16_000_000
+SLICE_BYTES = 32_000_000
 # Size of the set of chunks that the second pass counts (8 MB).  A full set lets more chunks through to the join.
 BITS = 1 << 26
 # Cells of the table of terms by sources that is compared at a time.
@@ -94,13 +94,13 @@ def _chunk_terms(docs: DataFrame) -> DataFrame:
 
 
 def _bit_set(chunks: DataFrame) -> np.ndarray:
-    """Bits at the checksums of all ``chunk`` values: ``BITS`` bits at most, however many chunks there are."""
+    """Bits at the checksums of all ``chunk`` values, as bytes: ``BITS`` bits at most, however many chunks there are."""
     bit = F.crc32(F.col("chunk").cast("binary")) % BITS
-    words = (chunks.select(bit.alias("bit")).groupBy(F.expr("bit div 8").alias("byte"))
-             .agg(F.bit_or(F.expr("shiftleft(1, cast(bit % 8 as int))")).alias("mask")).toPandas())
-    held = np.zeros(BITS // 8, np.uint8)
-    held[words["byte"].to_numpy(np.int64)] = words["mask"].to_numpy(np.int64)
-    return held
+    words = (chunks.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("mask")).toPandas())
+    held = np.zeros(-(-BITS // 64), "<i8")
+    held[words["word"].to_numpy(np.int64)] = words["mask"].to_numpy(np.int64)
+    return held.view(np.uint8)
 
 
 def kept_terms(docs: DataFrame, min_docs: int) -> DataFrame:

@@ -45,7 +45,7 @@ def plain_audit(rows, min_docs):
 def test_audit_equals_plain_audit(spark, docs, monkeypatch, slice_bytes, cells):
     monkeypatch.setattr(divergence, "SLICE_BYTES", slice_bytes)
     monkeypatch.setattr(divergence, "CELLS", cells)
-    monkeypatch.setattr(divergence, "BITS", cells - cells % 8 or 8)
+    monkeypatch.setattr(divergence, "BITS", cells * 7)
     rng = random.Random(4)
     words = [f"{a}{b}" for a in ("stone", "Éa", "river,", "(winter", "http://x.y/") for b in ("", ".", ")", "-Q", " z", "7th")]
     rows = [(" \n".join(rng.choices(words, k=rng.randrange(30))), rng.choice(["en", "fr", "de", None]), f"s{rng.randrange(5)}")
