@@ -31,7 +31,7 @@ from .common import ascii_lower, attach_groups, bound_batches, pin, text_slices
 
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 # Bytes of text whose chunks are counted together.
-SLICE_BYTES = 32_000_000
+SLICE_BYTES = 20_000_000
 # Size of the set of chunks that the second pass counts (1 MB).  A full set lets more chunks through to the join.
 BITS = 1 << 23
 # Cells of the table of terms by sources that is compared at a time.
