@@ -65,12 +65,12 @@ def _chunk_counts(part: pa.RecordBatch, by: list[str]) -> tuple[pa.Array, np.nda
         column = part.column(name).dictionary_encode()
         group = group * len(column.dictionary) + column.indices.to_numpy()
     doc = np.repeat(np.arange(part.num_rows), pc.list_value_length(words).to_numpy())
-    held, times = np.unique(doc * len(codes.dictionary) + codes.indices.to_numpy(), return_counts=True)
-    doc, chunk = np.divmod(held, max(len(codes.dictionary), 1))
-    key = chunk * (group.max(initial=0) + 1) + group[doc]
-    order = np.argsort(key, kind="stable")
-    starts = np.flatnonzero(np.diff(key[order], prepend=-1))
-    return codes.dictionary, chunk[order][starts], starts, doc[order], times[order]
+    # One sort brings the uses of a chunk together, and within each use its documents.
+    groups, rows = int(group.max(initial=0)) + 1, max(part.num_rows, 1)
+    held, times = np.unique((codes.indices.to_numpy().astype(np.int64) * groups + group[doc]) * rows + doc, return_counts=True)
+    key, doc = np.divmod(held, rows)
+    starts = np.flatnonzero(np.diff(key, prepend=-1))
+    return codes.dictionary, key[starts] // groups, starts, doc, times
 
 
 def _chunk_terms(docs: DataFrame) -> DataFrame:
@@ -130,8 +130,9 @@ def kept_terms(docs: DataFrame, min_docs: int) -> DataFrame:
 
     counted = docs.select(F.monotonically_increasing_id().alias("row"), "lang", "source", "text").mapInArrow(
         count, "chunk string, lang string, source string, n long, docs array<long>")
+    # A chunk has many uses, so hashing the few wanted ones spares the sort of all uses.
     # A settled term needs no documents; any other has its documents one by one, the first with the occurrences.
-    uses = counted.join(wanted, ["chunk", "lang"]).select(
+    uses = counted.join(wanted.hint("shuffle_hash"), ["chunk", "lang"]).select(
         "lang", "source", "term", "sure", (F.col("n") * F.col("times")).alias("n"),
         F.posexplode(F.when(F.col("sure"), F.array(F.lit(None).cast("long"))).otherwise(F.col("docs"))).alias("at", "doc"))
     per_doc = uses.groupBy("lang", "source", "term", "sure", "doc").agg(F.sum(F.when(F.col("at") == 0, F.col("n"))).alias("n"))
