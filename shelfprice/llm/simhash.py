@@ -161,8 +161,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents with one of each group of near duplicates: the one with the smallest id."""
-    gone = (near_duplicates(docs, shingle_words, max_distance, id_col, text_col)
-            .where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("gone_id")))
-    rows = docs.select(F.struct("*").alias("doc"))
-    return rows.join(gone, F.col(f"doc.{id_col}") == F.col("gone_id"), "left_anti").select("doc.*")
+    """The documents with one of each group of near duplicates: the one with the smallest id.
+
+    Rows are told apart by id and text, so different texts under one id are
+    judged each by itself.  Null ids come last; of rows equal in both, one stays.
+    """
+    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"),
+                   F.xxhash64(text_col).alias("text_hash"))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("doc"))
+    keyed = docs.select(key.alias("key"), F.col(text_col).alias("text"))
+    judged = (near_duplicates(keyed, shingle_words, max_distance, "key", "text")
+              .groupBy("key").agg(F.first("component_id").alias("stays"), F.count(F.lit(1)).alias("n")))
+    listed = pin(judged.select("key", (F.col("key") != F.col("stays")).alias("gone"), "n")
+                 .where("gone or n > 1"), "dropped-or-repeated")
+    repeated = rows.join(listed.where("not gone").select("key"), "key", "left_semi")
+    return (rows.join(listed.select("key"), "key", "left_anti").select("doc.*")
+            .unionByName(repeated.groupBy("key").agg(F.first("doc").alias("doc")).select("doc.*")))

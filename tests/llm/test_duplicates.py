@@ -124,3 +124,16 @@ def test_empty_tables(docs):
                    simhash.near_duplicates(none), simhash.drop_near_duplicates(none),
                    line_dedup.near_duplicate_lines(none)):
         assert result.count() == 0
+
+
+def test_near_duplicates_are_dropped_by_row(spark):
+    rng = random.Random(3)
+    long, other, third = prose(rng, 900), prose(rng, 300), prose(rng, 300)
+    rows = [(1, long, "first"), (2, long + " end", "near"), (2, other, "same id, other text"), (None, long, "no id"),
+            (None, third, "no id, alone"), (None, third, "no id, again"), (3, None, "null"), (4, "", "empty")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, key string")
+    kept = simhash.drop_near_duplicates(frame)
+    assert kept.columns == frame.columns
+    found = [r["key"] for r in kept.collect()]
+    assert len(found) == 4 and {"first", "same id, other text", "null"} < set(found)
+    assert len({"no id, alone", "no id, again"} & set(found)) == 1
