@@ -27,3 +27,13 @@ def test_fingerprints_are_not_broadcast(spark, plans):
     assert linked.groupBy("root").count().count() == 40
     plans.append(linked._jdf.queryExecution().executedPlan().toString())
     assert not [p for p in plans if "BroadcastExchange" in p]
+
+
+def test_lines_are_not_broadcast(spark, plans):
+    rng = random.Random(6)
+    texts = [f"{rng.getrandbits(200):060x}" for _ in range(60)]
+    lines = spark.createDataFrame([(t + end,) for t in texts for end in ("", "x")], "line string")
+    linked = line_dedup.linked_lines(lines.union(lines), 2, 20)
+    assert linked.count() == 60
+    plans.append(linked._jdf.queryExecution().executedPlan().toString())
+    assert not [p for p in plans if "BroadcastExchange" in p]
