@@ -1,10 +1,12 @@
 """No task or worker holds more than a bounded part of its input."""
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from shelfprice.operators import html_cards
 from shelfprice.schema import CAPTURED_PAGES_SCHEMA
 from shelfprice.session import BATCH_ROWS
+from shelfprice.sources import history
 
 
 def test_cards_leave_the_worker_in_short_frames():
@@ -24,3 +26,12 @@ def test_page_bodies_reach_the_worker_in_short_batches(spark):
         assert int(spark.conf.get(name)) <= BATCH_ROWS
     finally:
         spark.conf.set(name, before)
+
+
+def test_history_of_one_batch_is_read_by_many_tasks(spark, tmp_path):
+    rows = spark.range(50).select(F.lit("2026-01-05T08:00:00Z").alias("scraped_at"), F.col("id").alias("run_id"),
+                                  F.lit("p").alias("product_id"), F.lit("OK").alias("status"))
+    history.append_history(rows, f"{tmp_path}/history", "seed")
+    stored = history.read_history(spark, f"{tmp_path}/history")
+    assert stored.count() == 50
+    assert "SortMergeJoin [batch_id" not in stored._jdf.queryExecution().executedPlan().toString()
