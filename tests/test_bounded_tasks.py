@@ -35,3 +35,10 @@ def test_history_of_one_batch_is_read_by_many_tasks(spark, tmp_path):
     stored = history.read_history(spark, f"{tmp_path}/history")
     assert stored.count() == 50
     assert "SortMergeJoin [batch_id" not in stored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_large_day_is_written_by_several_tasks(spark):
+    rows = spark.range(500_000).select(F.lit("2026-01-05T08:00:00Z").alias("scraped_at"), F.col("id").alias("run_id"),
+                                       F.lit("p").alias("product_id"), F.lit("OK").alias("status"))
+    tasks = history.clustered_for_write(history.typed_history(rows)).groupBy(F.spark_partition_id()).count()
+    assert tasks.count() > 1
