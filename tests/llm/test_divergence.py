@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from shelfprice.llm import divergence
@@ -63,3 +64,19 @@ def test_audit_of_nothing(spark, docs):
     rows = audit_sources(docs, min_docs=10**6, lang_col="doc").collect()
     assert sorted((r["source"], r["item"], r["value"]) for r in rows) == [
         (a, b, 0) for a in ("", "a", "b") for b in ("", "a", "b") if a != b]
+
+
+def test_a_term_travels_once_for_all_sources():
+    part = pa.RecordBatch.from_pydict({
+        "lang": ["en", "fr", "en", "en"], "text": ["Rain, rain", "rain", "7 rain", "rain"],
+        "place": pa.array([2, 0, 0, 2], pa.int64())})
+    counted, _ = divergence._count_terms(part)
+    rows = {(r["lang"], r["term"]): (r["docs"], r["uses"]) for r in counted.to_pylist() if r["term"]}
+    assert rows == {("en", "rain"): (3, [0, 1, 2, 3]), ("fr", "rain"): (1, [0, 1])}
+    assert counted.filter(pa.array([t != "" for t in counted.column("term").to_pylist()])).num_rows == 2
+
+
+def test_kept_terms_are_one_row_each(spark):
+    docs = spark.createDataFrame([("en", "wet Wet day", 0), ("en", "wet", 1), ("en", "day", 1), ("fr", "wet", 0)],
+                                 "lang string, text string, place long")
+    assert sorted(map(tuple, divergence.kept_terms(docs, 2).collect())) == [("en", "day", [0, 1], [1, 1]), ("en", "wet", [0, 1], [2, 1])]
