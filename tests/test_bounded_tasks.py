@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfprice.operators import html_cards
 from shelfprice.schema import CAPTURED_PAGES_SCHEMA
 from shelfprice.session import BATCH_ROWS
-from shelfprice.sources import history
+from shelfprice.sources import history, mart_state
 
 
 def test_cards_leave_the_worker_in_short_frames():
@@ -42,3 +42,20 @@ def test_a_large_day_is_written_by_several_tasks(spark):
                                        F.lit("p").alias("product_id"), F.lit("OK").alias("status"))
     tasks = history.clustered_for_write(history.typed_history(rows)).groupBy(F.spark_partition_id()).count()
     assert tasks.count() > 1
+
+
+def test_marts_are_built_without_a_cache_of_the_history(spark, tmp_path, monkeypatch):
+    rows = spark.range(5).select(F.lit("2026-01-05T08:00:00Z").alias("scraped_at"), F.col("id").alias("run_id"),
+                                 F.lit("p").alias("product_id"), F.lit("OK").alias("status"))
+    history.append_history(rows, f"{tmp_path}/history", "seed")
+    plans, merge = [], mart_state.merge_latest
+
+    def watched(session, root, merged, stale=None):
+        plans.append(merged._jdf.queryExecution().executedPlan().toString())
+        return merge(session, root, merged, stale)
+
+    monkeypatch.setattr(mart_state, "merge_latest", watched)
+    state = mart_state.MartState(spark, f"{tmp_path}/marts")
+    state.catch_up(f"{tmp_path}/history")
+    assert state.marts()["latest"].count() == 1
+    assert len(plans) == 2 and not any("InMemoryTableScan" in plan for plan in plans)
